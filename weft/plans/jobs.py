@@ -322,7 +322,7 @@ def _unquote(token: Column) -> Column:
     s = F.regexp_replace(body, r"\\\\", "\u0000")
     for esc, char in ((r"\\n", "\n"), (r"\\t", "\t"), (r"\\r", "\r"), (r"\\'", "'"), (r'\\"', '"')):
         s = F.regexp_replace(s, esc, char.replace("\\", "\\\\"))
-    s = F.regexp_replace(s, "\u0000", r"\\\\")
+    s = F.regexp_replace(s, "\u0000", r"\\")
     quoted = token.startswith("'") | token.startswith('"')
     return F.when(quoted, s).otherwise(token)
 
