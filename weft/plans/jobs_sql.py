@@ -12,7 +12,7 @@ latest AS (
     FROM status_updates WHERE "at" IS NOT NULL GROUP BY task_id
 ),
 current AS (
-    SELECT t.*, coalesce(l.update_status, t.status) AS current_status, l.last_at, l.n_updates
+    SELECT t.*, l.update_status, coalesce(l.update_status, t.status) AS current_status, l.last_at, l.n_updates
     FROM job_tasks t LEFT JOIN latest l ON t.task_id = l.task_id
 )"""
 
