@@ -19,6 +19,9 @@ round), so results do not depend on partitioning.
 
 from __future__ import annotations
 
+import logging
+
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -26,6 +29,8 @@ from pyspark.sql import functions as F
 
 from weft.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 
 def squared_distance(x: Column, c: Column) -> Column:
     """Squared Euclidean distance between two arrays of doubles of equal length."""
@@ -44,6 +49,16 @@ def nearest(x: Column, centres: Column) -> tuple[Column, Column]:
     return (F.array_position(d, m) - 1).cast("int"), m
 
 
+def _broadcast_if_small(table: DataFrame, arrays: Column, limit_bytes: int) -> DataFrame:
+    """``table`` with a broadcast hint when its arrays of doubles fit in ``limit_bytes``.
+
+    The size is measured (one small aggregate), so the hint is only given
+    to a table whose size is known; a larger table is shuffle-joined.
+    """
+    n_values = table.agg(F.sum(F.size(arrays))).first()[0] or 0
+    return F.broadcast(table) if 8 * n_values <= limit_bytes else table
+
+
 def _uniform(seed: int, row_id: Column, draw: int) -> Column:
     """A number in (0, 1) from a hash of (seed, row id, draw)."""
     h = F.xxhash64(F.lit(seed), row_id, F.lit(draw))
@@ -52,7 +67,7 @@ def _uniform(seed: int, row_id: Column, draw: int) -> Column:
 
 def fit_grouped_kmeans(points: DataFrame, ks: list[int], max_iter: int = 20, seed: int = 666,
                        group: str = "file_id", row_id: str = "line_id", values: str = "values",
-                       tol: float = 1e-9) -> DataFrame:
+                       tol: float = 1e-9, broadcast_limit_bytes: int = 64 << 20) -> DataFrame:
     """Fit k-means for every group and every k in ``ks``.
 
     ``points`` has one row per point: ``group``, a unique ``row_id`` and
@@ -63,7 +78,10 @@ def fit_grouped_kmeans(points: DataFrame, ks: list[int], max_iter: int = 20, see
     spark = points.sparkSession
     checkpoint_root(spark)
     k_max = max(ks)
-    pts = points.select(group, row_id, values).checkpoint(eager=True)
+    # The points are read by every step: cut their lineage once (reliable
+    # checkpoint) and keep the checkpointed copy in memory for the steps.
+    pts = points.select(group, row_id, values).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    log.info("k-means: points ready")
     distinct = pts.groupBy(group).agg(F.count_distinct(values).alias("_nd"))
 
     # Seeding: first centre uniformly, then each next one by D^2 weighting.
@@ -71,7 +89,9 @@ def fit_grouped_kmeans(points: DataFrame, ks: list[int], max_iter: int = 20, see
         F.array(F.min_by(values, _uniform(seed, F.col(row_id), 0))).alias("seeds")
     ).join(distinct.where(F.col("_nd") >= min(ks)), group, "left_semi").checkpoint(eager=True)
     for draw in range(1, k_max):
-        scored = pts.join(seeds.where(F.size("seeds") == draw), group)
+        growing = _broadcast_if_small(seeds.where(F.size("seeds") == draw), F.flatten("seeds"),
+                                      broadcast_limit_bytes)
+        scored = pts.join(growing, group)
         d2 = F.array_min(F.transform("seeds", lambda c: squared_distance(F.col(values), c)))
         race = F.when(d2 > 0, -F.log(_uniform(seed, F.col(row_id), draw)) / d2)
         picked = scored.groupBy(group).agg(F.min_by(values, race).alias("_next"))
@@ -80,6 +100,7 @@ def fit_grouped_kmeans(points: DataFrame, ks: list[int], max_iter: int = 20, see
                                              F.concat("seeds", F.array("_next"))).otherwise(F.col("seeds")))
                  .drop("_next"))
         seeds = grown.checkpoint(eager=True)
+        log.info("k-means: seed %d drawn", draw + 1)
 
     runs = None
     for k in ks:
@@ -88,15 +109,18 @@ def fit_grouped_kmeans(points: DataFrame, ks: list[int], max_iter: int = 20, see
                .select(group, F.lit(k).alias("k"), F.slice("seeds", 1, k).alias("centres")))
         runs = run if runs is None else runs.unionByName(run)
     centres = runs.checkpoint(eager=True)
+    # Every step joins all points to the centre table. Its size is measured
+    # once (8 bytes per coordinate) and does not change between steps:
+    # broadcast it when it is under the limit, else shuffle-join.
+    small = _broadcast_if_small(centres, F.flatten("centres"), broadcast_limit_bytes) is not centres
 
-    for _ in range(max_iter):
-        joined = pts.join(centres, group)
+    width = pts.agg(F.max(F.size(values))).first()[0] or 0
+
+    for step_no in range(1, max_iter + 1):
+        joined = pts.join(F.broadcast(centres) if small else centres, group)
         idx, _d = nearest(F.col(values), F.col("centres"))
-        members = joined.select(group, "k", idx.alias("cluster"), array_to_vector(values).alias("_v"))
-        means = members.groupBy(group, "k", "cluster").agg(Summarizer.mean(F.col("_v")).alias("_m"))
-        new = means.groupBy(group, "k").agg(
-            F.map_from_entries(F.collect_list(F.struct("cluster", vector_to_array("_m")))).alias("_new")
-        )
+        members = joined.select(group, "k", idx.alias("cluster"), values)
+        new = members_means(members, group, values, width)
         moved = centres.join(new, [group, "k"], "left").select(
             group, "k", "centres",
             F.transform(
@@ -111,15 +135,45 @@ def fit_grouped_kmeans(points: DataFrame, ks: list[int], max_iter: int = 20, see
         )
         step = moved.select(group, "k", F.col("_next").alias("centres"), shift.alias("_shift")).checkpoint(eager=True)
         worst = step.agg(F.max("_shift")).first()[0]
+        log.info("k-means step %d: largest relative centre move %s", step_no, worst)
         centres = step.drop("_shift")
         if worst is None or worst <= tol * tol:
             break
+    pts.unpersist()
     return centres
 
 
+def members_means(members: DataFrame, group: str, values: str, width: int,
+                  narrow_limit: int = 64) -> DataFrame:
+    """Per (group, k): map of cluster -> mean of its members' ``values``.
+
+    Up to ``narrow_limit`` coordinates, each coordinate is a plain ``sum``
+    (code-generated hash aggregation, partial per task); wider points use
+    ``Summarizer.mean`` on vectors.
+    """
+    if width <= narrow_limit:
+        sums = [F.sum(F.get(F.col(values), i)).alias(f"_s{i}") for i in range(width)]
+        agg = members.groupBy(group, "k", "cluster").agg(
+            F.count(F.lit(1)).alias("_n"), F.first(F.size(values)).alias("_w"), *sums
+        )
+        mean = F.slice(F.array(*[F.col(f"_s{i}") / F.col("_n") for i in range(width)]), F.lit(1), F.col("_w"))
+    else:
+        agg = members.groupBy(group, "k", "cluster").agg(
+            Summarizer.mean(array_to_vector(values)).alias("_m")
+        )
+        mean = vector_to_array("_m")
+    return agg.groupBy(group, "k").agg(
+        F.map_from_entries(F.collect_list(F.struct("cluster", mean))).alias("_new")
+    )
+
+
 def assign_clusters(points: DataFrame, centres: DataFrame, group: str = "file_id",
-                    values: str = "values") -> DataFrame:
-    """Each point with ``k``, its nearest ``cluster`` and squared distance ``d2``, per fitted k."""
-    joined = points.join(centres, group)
+                    values: str = "values", broadcast_limit_bytes: int = 64 << 20) -> DataFrame:
+    """Each point with ``k``, its nearest ``cluster`` and squared distance ``d2``, per fitted k.
+
+    The centre table is broadcast when its coordinates take at most
+    ``broadcast_limit_bytes``; otherwise the join shuffles.
+    """
+    joined = points.join(_broadcast_if_small(centres, F.flatten("centres"), broadcast_limit_bytes), group)
     idx, d2 = nearest(F.col(values), F.col("centres"))
     return joined.withColumn("cluster", idx).withColumn("d2", d2).drop("centres")
