@@ -9,9 +9,10 @@ path costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weft.operators.ordered import gap_sessions, next_value, range_sorted
 from weft.operators.rows import with_global_position
 from weft.sources.tables import read_table
 
@@ -148,21 +149,14 @@ def daily_success_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
-    """Each account's submissions grouped into sessions split by gaps over 30 minutes."""
-    tasks = read_table(spark, root, "job_tasks").select("account_id", "submitted_at")
-    w = Window.partitionBy("account_id").orderBy("submitted_at")
-    gap = micros_between(F.lag("submitted_at").over(w), "submitted_at")
-    starts = tasks.withColumn(
-        "_new", F.when(gap.isNull() | (gap > F.lit(gap_minutes * 60 * 1_000_000)), 1).otherwise(0)
-    )
-    numbered = starts.withColumn(
-        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return numbered.groupBy("account_id", "_session").agg(
-        F.min("submitted_at").alias("session_start"),
-        F.max("submitted_at").alias("session_end"),
-        F.count(F.lit(1)).alias("n_tasks"),
-    ).drop("_session")
+    """Each account's submissions grouped into sessions split by gaps over 30 minutes.
+
+    The scan in time order runs per (account, range partition), so an account
+    with a large share of all submissions is split over many tasks.
+    """
+    tasks = read_table(spark, root, "job_tasks").select("account_id", "submitted_at", "task_id")
+    sessions = gap_sessions(tasks, "account_id", "submitted_at", "task_id", gap_minutes * 60 * 1_000_000)
+    return sessions.select("account_id", "session_start", "session_end", F.col("n_rows").alias("n_tasks"))
 
 
 def current_files(files: DataFrame) -> DataFrame:
@@ -277,17 +271,19 @@ def latest_step_previews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def task_step_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """Per task, when each step started and the seconds until the next update."""
+    """Per task, when each step started and the seconds until the next update.
+
+    The next update comes from a balanced ordered scan per (task, range
+    partition), so a task with very many updates does not fall to one task.
+    """
     updates = usable_updates(read_table(spark, root, "status_updates")).dropDuplicates(["update_id"])
-    w = Window.partitionBy("task_id").orderBy("at", "update_id")
-    nxt = F.lead("at").over(w)
-    timed = updates.withColumn(
-        "secs_to_next", micros_between("at", nxt) / F.lit(1e6)
-    )
+    order = ["at", "update_id"]
+    rows = range_sorted(updates.select("task_id", "update_id", "status", "at"), ["task_id", *order])
+    timed = next_value(rows, "task_id", order, "at", "_next_at")
     steps = timed.where(F.col("status").startswith("running step:"))
     return steps.select(
         "task_id", "update_id", F.expr("substring(status, 14)").alias("step"),
-        F.col("at").alias("started_at"), "secs_to_next",
+        F.col("at").alias("started_at"), (micros_between("at", "_next_at") / F.lit(1e6)).alias("secs_to_next"),
     )
 
 
