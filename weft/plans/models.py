@@ -81,9 +81,15 @@ def _sentences(spark: SparkSession, root: str) -> DataFrame:
     return parsed_lines(spark, root, kinds=["sentence"]).select(F.col("fields").alias("tokens"))
 
 
-def fit_word_vectors(spark: SparkSession, root: str, num_partitions: int = 1):
+def fit_word_vectors(spark: SparkSession, root: str, num_partitions: int | None = None):
+    """Skip-gram vectors (size 50, min count 5, window 5, one pass, seed 666) of sentence lines.
+
+    Training is spread over ``num_partitions`` tasks (default: the cluster's
+    parallelism); each trains on its share and the vectors are merged.
+    """
+    parts = num_partitions or spark.sparkContext.defaultParallelism
     return M.train_word2vec(_sentences(spark, root), 50, min_count=5, window=5, max_iter=1, seed=666,
-                            num_partitions=num_partitions)
+                            num_partitions=parts)
 
 
 def word2vec_train(spark: SparkSession, root: str) -> DataFrame:
