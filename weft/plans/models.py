@@ -8,6 +8,8 @@ field 0 being the label and the rest the features.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -199,12 +201,17 @@ def holdout_accuracy(spark: SparkSession, root: str, test_fraction: float = 0.2)
     """Test accuracy of four classifiers with a repeatable split by line_id hash."""
     rows = training_rows(spark, root).withColumn("_test", in_hash_sample("line_id", test_fraction, 666))
     train, test = rows.where(~F.col("_test")), rows.where(F.col("_test"))
-    models = {
-        "logistic": M.train_logistic(train, num_classes=2, max_iter=100),
-        "svm": M.train_svm(train, max_iter=100),
-        "tree": M.train_decision_tree(train, num_classes=2),
-        "naive_bayes": M.train_naive_bayes(train, smoothing=1.0),
+    trainers = {
+        "logistic": lambda: M.train_logistic(train, num_classes=2, max_iter=100),
+        "svm": lambda: M.train_svm(train, max_iter=100),
+        "tree": lambda: M.train_decision_tree(train, num_classes=2),
+        "naive_bayes": lambda: M.train_naive_bayes(train, smoothing=1.0),
     }
+    # The four fits are independent: submitted from separate threads, their
+    # Spark jobs run side by side and share the cluster.
+    with ThreadPoolExecutor(max_workers=len(trainers)) as pool:
+        futures = {name: pool.submit(fit) for name, fit in trainers.items()}
+        models = {name: f.result() for name, f in futures.items()}
     results = None
     for name, model in models.items():
         scored = predict(model, test).agg(
