@@ -137,3 +137,35 @@ def test_parse_made_up_previews(spark):
 
     got = [r.v for r in df.orderBy("preview_id").select(parse_preview_literal(F.col("data")).alias("v")).collect()]
     assert got == [parse_literal(t) for t in texts]
+
+
+def test_load_saved_models_against_python(spark):
+    from weft.plans.graphs import load_saved_models
+    from weft.plans.jobs import MODEL_TYPES
+
+    root = data_dir("sf0.1")
+    con = duckdb.connect()
+    accepted = {}
+    for sid, acc, path, kind, at in con.execute(
+            f"SELECT save_id, account_id, path, model_type, requested_at FROM '{root}/model_saves.parquet'"
+            " ORDER BY requested_at, save_id").fetchall():
+        if kind in MODEL_TYPES and (acc, path) not in accepted:
+            accepted[(acc, path)] = (sid, kind, at)
+    want = {}
+    for task, acc, submitted, graph in con.execute(
+            f"SELECT task_id, account_id, submitted_at, graph FROM '{root}/job_tasks.parquet'").fetchall():
+        if first_problem(graph)[0] is not None:
+            continue
+        doc = json.loads(graph)
+        for node, kind in doc["all_nodes"].items():
+            if kind != "model-instream":
+                continue
+            params = doc["nodes_details"][node] if isinstance(doc["nodes_details"][node], dict) else {}
+            path, declared = params.get("path"), params.get("type")
+            hit = accepted.get((acc, path))
+            present = hit is not None and hit[2] <= submitted
+            status = ("unknown_type" if declared not in MODEL_TYPES else "missing_path" if not present
+                      else "type_mismatch" if hit[1] != declared else "ok")
+            want[(task, node)] = (status, hit[0] if present else None)
+    got = {(r.task_id, r.node_id): (r.status, r.save_id) for r in load_saved_models(spark, root).collect()}
+    assert got == want and want
