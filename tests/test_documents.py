@@ -169,3 +169,24 @@ def test_load_saved_models_against_python(spark):
             want[(task, node)] = (status, hit[0] if present else None)
     got = {(r.task_id, r.node_id): (r.status, r.save_id) for r in load_saved_models(spark, root).collect()}
     assert got == want and want
+
+
+def test_upserts_in_batches_equal_one_upsert(spark):
+    from pyspark.sql import functions as F
+
+    from weft.plans.jobs import merge_file_catalog, merge_latest_previews
+    from weft.session import fresh_path
+    from weft.sources.tables import read_versioned, upsert_versioned
+
+    root = data_dir("odd")
+    for table, merge, order in (("data_files", merge_file_catalog, "uploaded_at"),
+                                ("step_previews", merge_latest_previews, "preview_id")):
+        rows = spark.read.parquet(f"{root}/{table}.parquet")
+        cut = rows.approxQuantile(order if order != "uploaded_at" else "file_id", [0.5], 0.0)[0]
+        key = "file_id" if order == "uploaded_at" else order
+        path = fresh_path(spark, "upsert-test")
+        upsert_versioned(spark, path, rows.where(F.col(key) <= cut), merge)
+        batched = upsert_versioned(spark, path, rows.where(F.col(key) > cut), merge)
+        whole = upsert_versioned(spark, fresh_path(spark, "upsert-test"), rows, merge)
+        assert sorted(map(tuple, batched.collect())) == sorted(map(tuple, whole.collect()))
+        assert sorted(map(tuple, read_versioned(spark, path).collect())) == sorted(map(tuple, whole.collect()))

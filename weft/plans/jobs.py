@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from weft.operators.ordered import gap_sessions, next_value, range_sorted
 from weft.operators.rows import with_global_position
-from weft.sources.tables import read_table
+from weft.session import fresh_path
+from weft.sources.tables import read_table, upsert_versioned
 
 # Node types a job document may use; also the model types a trainer saves.
 NODE_TYPES = (
@@ -190,8 +191,9 @@ def merge_file_catalog(current: DataFrame | None, uploads: DataFrame) -> DataFra
 
 
 def upsert_file_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The current file catalog: one current file per owner and path, with version counts."""
-    return merge_file_catalog(None, read_table(spark, root, "data_files"))
+    """Upsert all uploads into a current-catalog table keyed by owner and path; return the table."""
+    table = fresh_path(spark, "catalog")
+    return upsert_versioned(spark, table, read_table(spark, root, "data_files"), merge_file_catalog)
 
 
 def account_storage_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -266,8 +268,10 @@ def merge_latest_previews(current: DataFrame | None, previews: DataFrame) -> Dat
 
 
 def latest_step_previews(spark: SparkSession, root: str) -> DataFrame:
-    """Only the latest preview of each task step, as re-runs add new ones."""
-    return latest_previews(read_table(spark, root, "step_previews"))
+    """Upsert previews into a latest-preview table keyed by task and step; return the table."""
+    table = fresh_path(spark, "latest-previews")
+    previews = read_table(spark, root, "step_previews")
+    return upsert_versioned(spark, table, previews, merge_latest_previews)
 
 
 def task_step_timeline(spark: SparkSession, root: str) -> DataFrame:
