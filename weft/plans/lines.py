@@ -348,3 +348,44 @@ def write_delimited_text_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     rejected = write_delimited_text(lines, out, "\t")
     log.info("write_delimited_text: %d rows rejected", rejected)
     return read_delimited_text(spark, out, "\t")
+
+
+# Separators that uploads declare, in order of preference when equally good.
+COMMON_SEPARATORS = (",", ";", "|", "||", "\t", " ")
+
+
+def separator_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Flag files whose declared separator splits few lines while another splits most.
+
+    Per catalogued file with non-blank lines: n_lines (non-blank),
+    declared_share (share of them containing the declared separator, i.e.
+    splitting into two or more fields), best_separator and best_share (the
+    common separator contained in the largest share, ties by the order of
+    COMMON_SEPARATORS) and suspect (declared share under one half while the
+    best other separator reaches one half). One pass over the lines, with
+    partial aggregation per task.
+    """
+    lines = parsed_lines(spark, root, keep=("line", "separator")).where(F.col("line") != "")
+    counts = [F.count(F.when(F.instr("line", sep) > 0, 1)).alias(f"_c{i}")
+              for i, sep in enumerate(COMMON_SEPARATORS)]
+    per_file = lines.groupBy("file_id", "separator").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.instr(F.col("line"), F.col("separator")) > 0, 1)).alias("_declared"),
+        *counts,
+    )
+    best = F.greatest(*[
+        F.struct((F.col(f"_c{i}") / F.col("n_lines")).alias("share"), F.lit(-i).alias("rank"),
+                 F.lit(sep).alias("sep"))
+        for i, sep in enumerate(COMMON_SEPARATORS)
+    ])
+    out = per_file.select(
+        "file_id", "separator", "n_lines",
+        (F.col("_declared") / F.col("n_lines")).alias("declared_share"),
+        best.alias("_best"),
+    )
+    return out.select(
+        "file_id", "separator", "n_lines", "declared_share",
+        F.col("_best.sep").alias("best_separator"), F.col("_best.share").alias("best_share"),
+        ((F.col("declared_share") < 0.5) & (F.col("_best.share") >= 0.5)
+         & (F.col("_best.sep") != F.col("separator"))).alias("suspect"),
+    )

@@ -234,3 +234,22 @@ WHERE kind = 'table'
   AND NOT list_bool_or(list_transform(fields, lambda x: contains(x, chr(9)) OR contains(x, chr(10))
                                                   OR contains(x, chr(13))))
 """
+
+SEPARATOR_AUDIT_SQL = f"""
+WITH {PARSED_LINES_CTE},
+candidates AS (
+    SELECT * FROM (VALUES (0, ','), (1, ';'), (2, '|'), (3, '||'), (4, chr(9)), (5, ' ')) c(idx, sep)
+),
+shares AS (
+    SELECT p.file_id, p.separator, c.idx, c.sep,
+           count(*) FILTER (WHERE contains(p.line, c.sep)) / count(*) AS share,
+           count(*) AS n_lines,
+           count(*) FILTER (WHERE contains(p.line, p.separator)) / count(*) AS declared_share
+    FROM parsed p, candidates c WHERE p.line <> '' GROUP BY ALL
+)
+SELECT file_id, separator, any_value(n_lines) AS n_lines, any_value(declared_share) AS declared_share,
+       arg_max(sep, (share, -idx)) AS best_separator, max(share) AS best_share,
+       any_value(declared_share) < 0.5 AND max(share) >= 0.5 AND arg_max(sep, (share, -idx)) <> separator
+           AS suspect
+FROM shares GROUP BY file_id, separator
+"""
