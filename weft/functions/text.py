@@ -45,7 +45,7 @@ def split_literal(line, separator) -> Column:
         if separator == "":
             raise ValueError("separator must not be empty")
         return F.split(_col(line), re.sub(_REGEX_META, r"\\\1", separator), -1)
-    return F.split(_col(line), F.regexp_replace(_col(separator), _REGEX_META, r"\\$1"), -1)
+    return F.split(_col(line), literal_pattern(separator), -1)
 
 
 def is_float_field(field) -> Column:
