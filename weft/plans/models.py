@@ -11,7 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -226,37 +226,41 @@ def logistic_multiclass(spark: SparkSession, root: str) -> DataFrame:
     """Three-class logistic regression per labelled file whose labels are 0, 1 and 2.
 
     All qualifying files are fitted by one distributed L-BFGS run: each
-    file's features occupy their own block of a sparse feature space. With
-    no intercept and no penalty the loss is a sum of independent per-file
-    losses, so the joint optimum is each file's own model.
+    file's features occupy their own block of the feature space (the
+    ``Interaction`` of a one-hot file indicator with the feature vector,
+    zero-padded to the widest file). With no intercept and no penalty the
+    loss is a sum of independent per-file losses, so the joint optimum is
+    each file's own model; padded coordinates stay at zero.
     """
     lines = parsed_lines(spark, root, kinds=["labelled"])
     nums = label_and_features(numeric_rows(lines, finite=True))
     per_file = nums.groupBy("file_id").agg(
         F.count_distinct(F.size("values")).alias("_widths"),
         F.max(F.size("values")).alias("width"),
-        F.min("label").alias("_lo"), F.max("label").alias("_hi"),
+        F.max("label").alias("_hi"),
         F.count(F.when(~F.col("label").isin(0.0, 1.0, 2.0), 1)).alias("_other"),
     )
     qualifying = per_file.where(
         (F.col("_widths") == 1) & (F.col("_other") == 0) & (F.col("_hi") == 2.0) & (F.col("width") >= 2)
-    ).select("file_id", (F.col("width") - 1).alias("d"))
-    # Block offsets: a running sum over the qualifying files (one row per file).
-    w = Window.orderBy("file_id").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = qualifying.withColumn("offset", F.coalesce(F.sum("d").over(w), F.lit(0)))
-    dim = blocks.agg(F.sum("d")).first()[0]
-    if not dim:
+    )
+    # One row per qualifying file: number them 0.. for the one-hot indicator.
+    files = qualifying.select(
+        "file_id", (F.col("width") - 1).alias("d"),
+        (F.row_number().over(Window.orderBy("file_id")) - 1).cast("double").alias("file_index"),
+    )
+    widest = files.agg(F.max("d")).first()[0]
+    if not widest:
         return spark.createDataFrame([], "line_id bigint, file_id bigint, label double, prediction double")
-    total = int(dim)
-    to_sparse = F.udf(lambda off, feats: SparseVector(total, list(range(off, off + len(feats))), feats),
-                      VectorUDT())
-    rows = nums.join(blocks, "file_id").select(
-        "line_id", "file_id", "label", to_sparse(F.col("offset").cast("int"), "features").alias("fv")
+    padded = F.concat("features", F.array_repeat(F.lit(0.0), F.lit(widest) - F.size("features")))
+    rows = nums.join(files, "file_id").select(
+        "line_id", "file_id", "label", "file_index", *[padded[i].alias(f"_x{i}") for i in range(widest)]
     )
-    lr = LogisticRegression(featuresCol="fv", labelCol="label", family="multinomial", maxIter=100,
+    rows = VectorAssembler(inputCols=[f"_x{i}" for i in range(widest)], outputCol="_x").transform(rows)
+    rows = OneHotEncoder(inputCols=["file_index"], outputCols=["_file"], dropLast=False).fit(rows).transform(rows)
+    rows = Interaction(inputCols=["_file", "_x"], outputCol="_fv").transform(rows)
+    lr = LogisticRegression(featuresCol="_fv", labelCol="label", family="multinomial", maxIter=100,
                             regParam=0.0, fitIntercept=False, tol=1e-6)
-    model = lr.fit(rows)
-    return model.transform(rows).select("line_id", "file_id", "label", "prediction")
+    return lr.fit(rows).transform(rows).select("line_id", "file_id", "label", "prediction")
 
 
 # Clustering of points files ----------------------------------------------------
