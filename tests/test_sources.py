@@ -39,3 +39,14 @@ def test_missing_paths_are_errors(spark):
         read_delimited_text(spark, fresh_path(spark, "missing"), ",")
     with pytest.raises(FileNotFoundError):
         read_folder_text(spark, fresh_path(spark, "missing"))
+
+
+def test_source_types(spark, tmp_path):
+    from weft.sources.delimited import read_source
+
+    (tmp_path / "a.txt").write_text("1|2\n3|4\n")
+    assert sorted(r.fields for r in read_source(spark, str(tmp_path), "file", "|").collect()) == [
+        ["1", "2"], ["3", "4"]]
+    assert [r.fields for r in read_source(spark, str(tmp_path), "folder", "|").collect()] == [["1", "23", "4"]]
+    with pytest.raises(ValueError):
+        read_source(spark, str(tmp_path), "sql", "|")

@@ -121,3 +121,19 @@ def write_delimited_text(df: DataFrame, path: str, separator: str = "\t", fields
      .select(F.array_join(fields, separator).alias("value"))
      .write.mode("errorifexists").text(path))
     return flagged.where(F.col("_bad")).count()
+
+
+SOURCE_TYPES = ("file", "folder")
+
+
+def read_source(spark: SparkSession, path: str, source_type: str = "file", separator: str = ",",
+                charset: str = "utf-8") -> DataFrame:
+    """Read delimited data as one row per line (``file``) or per whole file (``folder``).
+
+    Any other type is refused, as is a missing path.
+    """
+    if source_type == "file":
+        return read_delimited_text(spark, path, separator, charset)
+    if source_type == "folder":
+        return read_folder_text(spark, path, separator)
+    raise ValueError(f"Invalid data type: {source_type!r}")
