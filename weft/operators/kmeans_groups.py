@@ -116,6 +116,9 @@ def fit_grouped_kmeans(points: DataFrame, ks: list[int], max_iter: int = 20, see
 
     width = pts.agg(F.max(F.size(values))).first()[0] or 0
 
+    # Runs whose centres stopped moving are at a fixed point of the Lloyd
+    # step: they are set aside, and later steps only touch moving runs.
+    settled = []
     for step_no in range(1, max_iter + 1):
         joined = pts.join(F.broadcast(centres) if small else centres, group)
         idx, _d = nearest(F.col(values), F.col("centres"))
@@ -136,9 +139,13 @@ def fit_grouped_kmeans(points: DataFrame, ks: list[int], max_iter: int = 20, see
         step = moved.select(group, "k", F.col("_next").alias("centres"), shift.alias("_shift")).checkpoint(eager=True)
         worst = step.agg(F.max("_shift")).first()[0]
         log.info("k-means step %d: largest relative centre move %s", step_no, worst)
-        centres = step.drop("_shift")
+        still = F.col("_shift") > F.lit(tol * tol)
+        settled.append(step.where(~still).drop("_shift"))
+        centres = step.where(still).drop("_shift")
         if worst is None or worst <= tol * tol:
             break
+    for done in settled:
+        centres = centres.unionByName(done)
     pts.unpersist()
     return centres
 
