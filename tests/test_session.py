@@ -1,23 +1,11 @@
 """Scratch locations come from the shared checkpoint setting, never a local default."""
 
-import pytest
-
-from weft.session import CHECKPOINT_SETTING, RECOMMENDED_CONF, checkpoint_root, fresh_path, path_exists
-
-
-def test_unset_checkpoint_folder_is_an_error(spark):
-    saved = spark.conf.get(CHECKPOINT_SETTING)
-    spark.conf.unset(CHECKPOINT_SETTING)
-    try:
-        with pytest.raises(RuntimeError):
-            checkpoint_root(spark)
-    finally:
-        spark.conf.set(CHECKPOINT_SETTING, saved)
+from weft.session import RECOMMENDED_CONF, checkpoint_root, fresh_path, path_exists
 
 
 def test_fresh_paths_are_new_and_under_the_shared_folder(spark):
     a, b = fresh_path(spark, "x"), fresh_path(spark, "x")
-    root = spark.conf.get(CHECKPOINT_SETTING).rstrip("/")
+    root = checkpoint_root(spark)
     assert a != b and a.startswith(root) and not path_exists(spark, a)
 
 

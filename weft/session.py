@@ -40,13 +40,17 @@ def build_session(app_name: str = "weft", master: str | None = None, conf: dict
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared scratch folder of the cluster, from ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    """The shared scratch folder of the cluster.
+
+    Taken from ``spark.checkpoint.dir`` (a startup setting), or else from the
+    folder given to ``SparkContext.setCheckpointDir``. Neither set is an error.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set; point it at a folder every executor can reach"
         )
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
