@@ -85,10 +85,10 @@ FROM s GROUP BY account_id, sid
 """
 
 UPSERT_FILE_CATALOG_SQL = """
-SELECT account_id, path, arg_max(file_id, (uploaded_at, file_id)) AS file_id, max(uploaded_at) AS uploaded_at,
-       arg_max(kind, (uploaded_at, file_id)) AS kind, arg_max(separator, (uploaded_at, file_id)) AS separator,
-       count(*) AS versions
-FROM data_files GROUP BY account_id, path
+SELECT account_id, path, file_id, uploaded_at, kind, separator,
+       count(*) OVER (PARTITION BY account_id, path) AS versions
+FROM data_files
+QUALIFY row_number() OVER (PARTITION BY account_id, path ORDER BY uploaded_at DESC, file_id DESC) = 1
 """
 
 ACCOUNT_STORAGE_USAGE_SQL = """
@@ -135,8 +135,8 @@ FROM resolved WHERE reason = 'ok' GROUP BY ALL
 """
 
 LATEST_STEP_PREVIEWS_SQL = """
-SELECT task_id, step, max(preview_id) AS preview_id, arg_max(data, preview_id) AS data
-FROM step_previews GROUP BY task_id, step
+SELECT task_id, step, preview_id, data FROM step_previews
+QUALIFY row_number() OVER (PARTITION BY task_id, step ORDER BY preview_id DESC) = 1
 """
 
 TASK_STEP_TIMELINE_SQL = """
