@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[[32, *range(9, 14)]] = False
+# Letters and digits: words without the signs around them.
+IS_LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -57,9 +59,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def split_words(data: np.ndarray, offsets: np.ndarray,
+                is_word: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every word, and the number of the first word of each text."""
-    word = IS_WORD[data]
+    word = is_word[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]
