@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from weft.llm.components import stored
 
-SHARD_NODES = 1 << 14
+SHARD_NODES = 1 << 12
 _EDGES = "shard int, a int, b int, fresh boolean"
 
 
@@ -166,7 +166,7 @@ def _search_shard(found: int, beam: int):
 
 
 def nearest_neighbours(rows: DataFrame, is_query: Callable[[Column], Column], id_col: str = "vec_id", vector_col: str = "embedding",
-                       k: int = 20, links: int = 16, beam: int = 160) -> DataFrame:
+                       k: int = 20, links: int = 16, beam: int = 200) -> DataFrame:
     """The ``k`` rows with the largest inner product found for each query, itself excepted.
 
     ``is_query`` turns the id column into a condition that picks the queries among the
