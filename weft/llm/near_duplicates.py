@@ -11,8 +11,9 @@ threshold, and every connected group of links is one class of duplicates.
    comparisons. The signatures' equal bits, corrected for chance, give the
    similarity; pairs well below the threshold stop here.
 3. The rest are confirmed on the full sets.
-4. Buckets that still hold several components are compared across components,
-   in the same way, so no link is lost to the choice of the first node.
+4. Buckets that still hold several components are compared across components, so
+   no link is lost to the choice of the first node. Large groups just below the
+   threshold would pass as candidates here, so a finer signature sorts them out.
 
 With 64 bands of 6 rows a pair at the threshold of 0.75 is missed with
 probability 4e-6, and closer pairs far less often.
@@ -30,7 +31,8 @@ from weft.llm.components import connected_components, stored
 from weft.llm.words import LOWER, hash_spans, mix, small_batches, split_words, text_bytes, window_hashes
 
 SHINGLE_WORDS = 5
-_BLOCK = 256
+# Minima in the signature that tells apart pairs near the threshold, one bit each.
+FINE_MINIMA = 4096
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -49,11 +51,20 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def _odd_numbers(draws: np.random.Generator, count: int) -> np.ndarray:
+    return draws.integers(0, 1 << 31, count, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+def _packed(least: np.ndarray, bit: int = 0) -> np.ndarray:
+    return np.packbits((least >> np.uint32(bit)) & np.uint32(1)).view(np.int64)
+
+
 def _minima(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     values = mix(shingles).astype(np.uint32)
     least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(values), _BLOCK):
-        hashed = values[i:i + _BLOCK, None] * factors
+    block = max(16, (1 << 17) // len(factors))
+    for i in range(0, len(values), block):
+        hashed = values[i:i + block, None] * factors
         np.minimum(least, (hashed ^ (hashed >> np.uint32(15))).min(axis=0), out=least)
     return least
 
@@ -64,7 +75,7 @@ _SIGNED = "id long, n_shingles long, set_high long, set_low long, signature arra
 def signatures(docs: DataFrame, id_col: str, text_col: str, bands: int, rows: int, bits: int) -> DataFrame:
     """Set size, set fingerprint, packed low bits of the minima and bucket keys of each document."""
     draws = np.random.default_rng(5)
-    factors = draws.integers(0, 1 << 31, bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    factors = _odd_numbers(draws, bands * rows)
     salts = draws.integers(0, 1 << 63, bands, dtype=np.uint64)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +86,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, bands: int, rows: in
                     out.append((0, 0, 0, None, None))
                     continue
                 least = _minima(shingles, factors)
-                planes = [np.packbits((least >> np.uint32(b)) & np.uint32(1)).view(np.int64) for b in range(bits)]
+                planes = [_packed(least, b) for b in range(bits)]
                 keys = salts.copy()
                 for column in least.reshape(bands, rows).T:
                     keys = mix(keys + column)
@@ -159,13 +170,19 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                    .select("a", "b"), "pairs")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors = _odd_numbers(np.random.default_rng(6), FINE_MINIMA)
         for batch in small_batches(batches, "text"):
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("node"), sets], ["node", "shingles"])
+            sets = list(shingle_sets(batch.column("text")))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary()),
+                 pa.array([_packed(_minima(s, factors)) for s in sets], pa.list_(pa.int64()))],
+                ["node", "shingles", "fine"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("string").alias("text"))
     shared = members.select("node").distinct()
-    sets = stored(texts.join(shared, "node", "left_semi").mapInArrow(full_sets, "node long, shingles binary"), "sets")
+    full = stored(texts.join(shared, "node", "left_semi")
+                  .mapInArrow(full_sets, "node long, shingles binary, fine array<long>"), "sets")
+    sets = full.select("node", "shingles")
     links = stored(_confirmed(pairs, sets, percent), "links")
     components = stored(connected_components(spark, links), "components")
 
@@ -174,10 +191,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         "key", "node", F.coalesce("component", "node").alias("component"))
     open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low < high").select("key"))
-    rest = stored(placed.join(open_keys, "key", "left_semi").join(signature, "node"), "open")
+    rest = stored(placed.join(open_keys, "key", "left_semi").join(signature, "node")
+                  .join(full.select("node", "fine"), "node"), "open")
+    # Over four standard errors below the threshold.
+    closer = estimated_similarity(F.col("x.fine"), F.col("y.fine"), FINE_MINIMA, 1) >= percent / 100 - 0.045
     across = (rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key"))
                                    & (F.col("x.node") < F.col("y.node"))
-                                   & (F.col("x.component") != F.col("y.component")) & alike("x", "y"))
+                                   & (F.col("x.component") != F.col("y.component")) & alike("x", "y") & closer)
               .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     across = stored(across.join(pairs, ["a", "b"], "left_anti"), "across")
     more = _confirmed(across, sets, percent)
