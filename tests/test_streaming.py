@@ -102,3 +102,31 @@ def test_late_watermark_job_runs_on_the_tables(spark):
         f"SELECT count(DISTINCT update_id) FROM '{root}/status_updates.parquet' WHERE \"at\" IS NOT NULL"
     ).fetchone()[0]
     assert total == want
+
+
+def test_updates_in_older_files_that_come_late_are_counted(spark, tmp_path):
+    # Made-up updates: the second file was received hours before the first one.
+    t = dt.datetime(2026, 1, 1, 10, 0)
+    schema = "update_id bigint, task_id bigint, status string, at timestamp_ntz, received_at timestamp_ntz"
+    parts = [[(1, 10, "running", t, t)],
+             [(2, 10, "Success", t + dt.timedelta(hours=1), t - dt.timedelta(hours=5)),
+              (3, 20, "running", t - dt.timedelta(hours=4), t - dt.timedelta(hours=4))]]
+    out, ckpt = fresh_path(spark, "state"), fresh_path(spark, "state-ckpt")
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/in/b{i}")
+        states = status.fold_task_states(spark, f"{tmp_path}/in/*", "*.parquet", out, ckpt)
+    assert {(r.task_id, r.update_status, r.n_updates) for r in states.collect()} == {(10, "Success", 2), (20, "running", 1)}
+
+
+def test_tables_may_be_folders_of_files(spark, tmp_path):
+    root = data_dir("sf0.001")
+    for name in ("status_updates", "job_tasks", "text_lines", "data_files"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job, sql in ((status.status_counts_hourly_stream, status_sql.STATUS_COUNTS_HOURLY_STREAM_SQL),
+                     (status.apply_status_updates, status_sql.APPLY_STATUS_UPDATES_SQL),
+                     (ingest.ingest_text_lines_stream, status_sql.INGEST_TEXT_LINES_STREAM_SQL)):
+        assert_same(job(spark, str(tmp_path)), duck(root), sql)
+
+
+def test_replayed_updates_are_partly_late(spark):
+    assert status.late_updates_watermark(spark, data_dir("sf0.01")).agg(F.sum("n_late")).first()[0] > 0

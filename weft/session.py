@@ -2,12 +2,15 @@
 
 Jobs that write intermediate or final folders put them under the shared folder
 named by ``spark.checkpoint.dir``, which a cluster points at reliable storage
-(HDFS, S3, ...). Nothing here falls back to a machine-local folder: an unset
-setting is an error, so a job never writes where another executor cannot read.
+(HDFS, S3, ...). Only a session that runs in one process on one machine gets a
+temporary folder if the setting is missing; on a cluster that is an error, so a
+job never writes where another executor cannot read.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,10 +46,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared scratch folder of the cluster.
 
     Taken from ``spark.checkpoint.dir`` (a startup setting), or else from the
-    folder given to ``SparkContext.setCheckpointDir``. Neither set is an error.
+    folder given to ``SparkContext.setCheckpointDir``. If neither is set, a local
+    session gets a new temporary folder, and a cluster an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        root = tempfile.mkdtemp(prefix="weft-")
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set; point it at a folder every executor can reach"

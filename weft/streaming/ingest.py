@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weft.session import fresh_path
 from weft.sources.delimited import parse_catalog_lines
-from weft.streaming.status import read_parquet_stream
+from weft.sources.tables import read_table
+from weft.streaming.status import read_parquet_stream, table_files
 
 
 def ingest_lines(spark: SparkSession, folder: str, pattern: str, files: DataFrame, out: str, checkpoint: str,
@@ -32,9 +33,9 @@ def ingest_lines(spark: SparkSession, folder: str, pattern: str, files: DataFram
 
 def ingest_text_lines_stream(spark: SparkSession, root: str) -> DataFrame:
     """Ingest all lines as a stream into a fields table; a restart adds nothing twice."""
-    root = root.rstrip("/")
     out, checkpoint = fresh_path(spark, "fields"), fresh_path(spark, "fields-ckpt")
-    files = spark.read.parquet(f"{root}/data_files.parquet")
-    ingest_lines(spark, root, "text_lines.parquet", files, out, checkpoint)
-    ingest_lines(spark, root, "text_lines.parquet", files, out, checkpoint)
+    files = read_table(spark, root, "data_files")
+    lines = table_files(spark, root, "text_lines")
+    ingest_lines(spark, *lines, files, out, checkpoint)
+    ingest_lines(spark, *lines, files, out, checkpoint)
     return spark.read.parquet(out).select("line_id", "file_id", "line_no", "fields")
