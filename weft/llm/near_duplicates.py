@@ -194,7 +194,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rest = stored(placed.join(open_keys, "key", "left_semi").join(signature, "node")
                   .join(full.select("node", "fine"), "node"), "open")
     # Over four standard errors below the threshold.
-    closer = estimated_similarity(F.col("x.fine"), F.col("y.fine"), FINE_MINIMA, 1) >= percent / 100 - 0.045
+    differing = F.aggregate(F.zip_with("x.fine", "y.fine", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                            lambda total, n: total + n)
+    closer = 1 - 2 * differing / FINE_MINIMA >= percent / 100 - 0.045
     across = (rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key"))
                                    & (F.col("x.node") < F.col("y.node"))
                                    & (F.col("x.component") != F.col("y.component")) & alike("x", "y") & closer)

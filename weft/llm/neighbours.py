@@ -103,7 +103,7 @@ def neighbour_graph(nodes: DataFrame, links: int = 16, rounds: int = 3, enough:
         proposed = proposed.union(graph.select("shard", "a", "b", F.lit(True)))
         graph = stored(proposed.groupBy("shard").cogroup(vectors.groupBy("shard"))
                        .applyInArrow(_better_graph(links), _EDGES), "graph")
-        if graph.agg(F.avg(F.col("fresh").cast("double"))).first()[0] <= enough:
+        if (graph.agg(F.avg(F.col("fresh").cast("double"))).first()[0] or 0) <= enough:
             break
     return graph.select("shard", "a", "b")
 
