@@ -68,7 +68,7 @@ def frequent_itemsets(model) -> DataFrame:
 
 def train_word2vec(df: DataFrame, vector_size: int, tokens: str = "tokens", min_count: int = 5,
                    window: int = 5, max_iter: int = 1, seed: int = SEED, num_partitions: int = 1,
-                   max_sentence_length: int = 1 << 20):
+                   max_sentence_length: int = (1 << 31) - 1):
     """Skip-gram word vectors; each row is a sentence of tokens.
 
     ``max_sentence_length`` is large so that long lines are used whole.
