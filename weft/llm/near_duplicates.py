@@ -191,16 +191,19 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         "key", "node", F.coalesce("component", "node").alias("component"))
     open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low < high").select("key"))
-    rest = stored(placed.join(open_keys, "key", "left_semi").join(signature, "node")
+    rest = stored(placed.join(open_keys, "key", "left_semi").join(nodes.drop("set_high", "set_low"), "node")
                   .join(full.select("node", "fine"), "node"), "open")
     # Over four standard errors below the threshold.
     differing = F.aggregate(F.zip_with("x.fine", "y.fine", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
                             lambda total, n: total + n)
     closer = 1 - 2 * differing / FINE_MINIMA >= percent / 100 - 0.045
+    # A pair that shares several buckets is compared in the first of them only.
+    first_shared = F.array_intersect("x.keys", "y.keys")[0] == F.col("x.key")
     across = (rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key"))
                                    & (F.col("x.node") < F.col("y.node"))
-                                   & (F.col("x.component") != F.col("y.component")) & alike("x", "y") & closer)
-              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+                                   & (F.col("x.component") != F.col("y.component"))
+                                   & alike("x", "y") & first_shared & closer)
+              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
     across = stored(across.join(pairs, ["a", "b"], "left_anti"), "across")
     more = _confirmed(across, sets, percent)
     components = connected_components(spark, links.union(more))
