@@ -190,3 +190,53 @@ def test_upserts_in_batches_equal_one_upsert(spark):
         whole = upsert_versioned(spark, fresh_path(spark, "upsert-test"), rows, merge)
         assert sorted(map(tuple, batched.collect())) == sorted(map(tuple, whole.collect()))
         assert sorted(map(tuple, read_versioned(spark, path).collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_text_after_a_document_and_edges_that_only_look_like_lists(spark):
+    from pyspark.sql import functions as F
+    from weft.plans.graphs import document_problem, parse_job_document
+
+    # Made-up documents.
+    doc = {"all_nodes": {"a": "data-instream", "b": "cache"}, "nodes_details": {"a": {}, "b": {}},
+           "all_lines": {"l": ["aout1", "bin1"]}}
+    good = json.dumps(doc)
+    as_text = json.dumps({**doc, "all_lines": {"l": '["aout1","bin1"]'}})
+    cases = [(good, None), (f" {good}\n", None), (good + " x", "bad_json"), (good + "]", "bad_json"),
+             (good + "," + good, "bad_json"), (f"[{good}]", "bad_json"), (as_text, "bad_edge")]
+    rows = spark.createDataFrame(cases, "graph string, want string")
+    got = rows.select("graph", "want", document_problem(parse_job_document(F.col("graph"))).alias("got")).collect()
+    assert [r.got for r in got] == [r.want for r in got]
+
+
+@pytest.mark.parametrize("node,param,value,ok", [
+    ("sample", "fraction", "0.5", True), ("sample", "fraction", "0.5d", False), ("sample", "fraction", "0", False),
+    ("fpgrowth", "minSupport", "1.5", False), ("kmeans", "k", "0", False), ("kmeans", "k", "3", True),
+    ("sort", "ascending", "true", False), ("normalization", "method", None, False)])
+def test_parameter_rules(spark, node, param, value, ok):
+    from weft.plans.graphs import param_ok
+
+    row = spark.createDataFrame([(node, param, value)], "node string, param string, value string")
+    assert row.select(param_ok(row.node, row.param, row.value)).first()[0] is ok
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_node_failure_rate(spark, scale):
+    from weft.plans.graphs import node_failure_rate
+
+    root = data_dir(scale)
+    rows = duckdb.connect().execute(f"""SELECT task_id, strftime(submitted_at, '%Y-%m'), status, graph
+        FROM '{root}/job_tasks.parquet' WHERE is_deleted IS NOT TRUE""").fetchall()
+    used, failed = {}, {}
+    for task, month, status, graph in rows:
+        try:
+            nodes = json.loads(graph)["all_nodes"]
+        except (TypeError, ValueError, KeyError):
+            continue
+        for kind in set(nodes.values()) if isinstance(nodes, dict) else ():
+            used.setdefault((month, kind), set()).add(task)
+            if status == "Fail":
+                failed.setdefault((month, kind), set()).add(task)
+    want = {k: (len(v), len(failed.get(k, ())), len(failed.get(k, ())) / len(v)) for k, v in used.items()}
+    got = {(r.month, r.node_type): (r.n_tasks, r.n_failed, r.failure_rate)
+           for r in node_failure_rate(spark, root).collect()}
+    assert got == want

@@ -50,3 +50,23 @@ def test_source_types(spark, tmp_path):
     assert [r.fields for r in read_source(spark, str(tmp_path), "folder", "|").collect()] == [["1", "23", "4"]]
     with pytest.raises(ValueError):
         read_source(spark, str(tmp_path), "sql", "|")
+
+
+def test_rows_that_text_cannot_hold_are_counted(spark):
+    rows = [(["a"],), ([],), (None,), (["b", None],), ([""],)]
+    path = fresh_path(spark, "test-text")
+    assert write_delimited_text(spark.createDataFrame(rows, "fields array<string>"), path, ",") == 3
+    assert sorted(r.fields for r in read_delimited_text(spark, path, ",").collect()) == [[""], ["a"]]
+    assert write_delimited_text(spark.createDataFrame([], "fields array<string>"), fresh_path(spark, "none"), ",") == 0
+
+
+@pytest.mark.parametrize("charset", ["gbk", "ISO-8859-1", "utf-16"])
+def test_charsets_in_both_modes(spark, tmp_path, charset):
+    from weft.sources.delimited import read_source
+
+    word = "é" if charset == "ISO-8859-1" else "中文"
+    (tmp_path / "a.txt").write_bytes(f"{word},1\n2,{word}\n".encode(charset))
+    lines = read_source(spark, str(tmp_path), "file", ",", charset)
+    assert [r.fields for r in lines.collect()] == [[word, "1"], ["2", word]]
+    whole = read_source(spark, str(tmp_path), "folder", ",", charset)
+    assert [r.fields for r in whole.collect()] == [[word, "12", word]]

@@ -115,8 +115,7 @@ def train_svm(df: DataFrame, max_iter: int = 100, reg_param: float = 0.01, fit_i
     return svm.fit(with_vectors(df, features))
 
 
-def train_naive_bayes(df: DataFrame, smoothing: float = 1.0, features: str = "features",
-                      max_classes: int = 10000) -> PipelineModel:
+def train_naive_bayes(df: DataFrame, smoothing: float = 1.0, features: str = "features") -> PipelineModel:
     """Multinomial naive Bayes for any numeric labels.
 
     Labels are indexed in ascending order for training, and the returned
@@ -124,18 +123,12 @@ def train_naive_bayes(df: DataFrame, smoothing: float = 1.0, features: str = "fe
     labels as they appear in the data (ties go to the smaller label).
     Features must be non-negative.
     """
-    labels = [r[0] for r in df.select("label").distinct().orderBy("label").limit(max_classes + 1).collect()]
-    if len(labels) > max_classes:
-        raise ValueError(f"more than {max_classes} distinct labels")
+    labels = [r[0] for r in df.select("label").distinct().orderBy("label").collect()]
     if any(lab is None for lab in labels):
         raise ValueError("labels must not be null")
-    index = F.lit(None).cast("double")
-    back = "CASE prediction"
-    for i, lab in reversed(list(enumerate(labels))):
-        index = F.when(F.col("label") == F.lit(lab), F.lit(float(i))).otherwise(index)
-    for i, lab in enumerate(labels):
-        back += f" WHEN {float(i)!r} THEN CAST({float(lab)!r} AS DOUBLE)"
-    back += " END"
+    index = (F.array_position(F.lit([float(lab) for lab in labels]), F.col("label").cast("double")) - 1).cast("double")
+    listed = ", ".join(f"{float(lab)!r}D" for lab in labels)
+    back = f"element_at(array({listed}), CAST(prediction AS INT) + 1)"
     nb = NaiveBayes(featuresCol=VECTOR, labelCol="label_index", smoothing=smoothing, modelType="multinomial")
     model = nb.fit(with_vectors(df, features).withColumn("label_index", index))
     to_label = SQLTransformer(

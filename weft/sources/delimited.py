@@ -18,7 +18,10 @@ One way out: ``write_delimited_text`` writes one text line per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import codecs
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.text import split_literal
@@ -55,20 +58,37 @@ def parse_catalog_lines(lines: DataFrame, files: DataFrame, kinds: list[str] | N
     )
 
 
+def _decoded(raw: Column, charset: str) -> Column:
+    """Text of a binary column; charsets that Spark does not decode itself go through Python's codecs."""
+    name = codecs.lookup(charset).name
+    if name in ("ascii", "iso8859-1") or name.startswith(("utf-16", "utf-32")):
+        return F.decode(raw, {"ascii": "US-ASCII", "iso8859-1": "ISO-8859-1"}.get(name, name.upper()))
+
+    @F.pandas_udf("string")
+    def decode(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None else bytes(v).decode(name, "replace"))
+
+    return decode(raw)
+
+
 def read_delimited_text(spark: SparkSession, path: str, separator: str, charset: str = "utf-8") -> DataFrame:
     """Read text files at ``path`` as one row of fields per line.
 
-    ``charset`` is the encoding of the files. UTF-8 uses the line-oriented
-    text reader, which splits large files across tasks; other encodings are
-    decoded one whole file per task. A missing path is an error.
+    ``charset`` is the encoding of the files. The line-oriented text reader
+    splits large files across tasks; only UTF-16 and UTF-32, whose line breaks
+    are not single bytes, are decoded one whole file per task. A missing path is
+    an error.
     """
     if not path_exists(spark, path):
-        raise FileNotFoundError(f"Invalid file path, path not exists: {path}")
-    if charset.lower().replace("_", "-") in ("utf-8", "utf8"):
+        raise FileNotFoundError(f"nothing to read at {path}")
+    name = codecs.lookup(charset).name
+    if name == "utf-8":
         text = spark.read.text(path).select(F.col("value").alias("line"))
+    elif not name.startswith(("utf-16", "utf-32")):
+        text = spark.read.text(path).select(_decoded(F.col("value").cast("binary"), charset).alias("line"))
     else:
         raw = spark.read.format("binaryFile").load(path)
-        body = F.decode(F.col("content"), charset)
+        body = _decoded(F.col("content"), charset)
         # Lines end in \n, \r\n or \r, like the text reader; a final line
         # break does not start another line.
         text = raw.where(F.col("length") > 0).select(
@@ -77,7 +97,7 @@ def read_delimited_text(spark: SparkSession, path: str, separator: str, charset:
     return text.select(split_literal("line", separator).alias(FIELDS))
 
 
-def read_folder_text(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+def read_folder_text(spark: SparkSession, path: str, separator: str = ",", charset: str = "utf-8") -> DataFrame:
     """Read every file under ``path`` as one row: file name and fields.
 
     Line feeds are deleted with nothing in their place, so values on adjacent
@@ -85,9 +105,12 @@ def read_folder_text(spark: SparkSession, path: str, separator: str = ",") -> Da
     read by one task, so a single file must fit in a task's memory.
     """
     if not path_exists(spark, path):
-        raise FileNotFoundError(f"Invalid file path, path not exists: {path}")
+        raise FileNotFoundError(f"nothing to read at {path}")
+    content = F.col("value")
+    if codecs.lookup(charset).name != "utf-8":
+        content = _decoded(content.cast("binary"), charset)
     whole = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("content")
+        F.col("_metadata.file_path").alias("file"), content.alias("content")
     )
     return folder_fields(whole, separator=separator, keep=("file",))
 
@@ -103,24 +126,27 @@ def write_delimited_text(df: DataFrame, path: str, separator: str = "\t", fields
     """Write each row's fields, joined by ``separator``, as one text line.
 
     The target folder must not exist; an existing folder is refused and left
-    untouched. A row with a field that holds the separator, a line feed or a
-    carriage return could not be read back unchanged, so it is not written;
-    the number of such rows is returned.
+    untouched. A row that could not be read back unchanged is not written: one
+    with a field that is null or holds the separator, a line feed or a carriage
+    return, and one that is null or has no fields. The number of such rows,
+    counted while writing, is returned.
     """
     spark = df.sparkSession
     if separator == "":
         raise ValueError("separator must not be empty")
     if path_exists(spark, path):
-        raise FileExistsError(f"Invalid file path, path already exists: {path}")
-    bad = F.exists(
+        raise FileExistsError(f"{path} is already there and stays as it is")
+    fits = (F.size(fields) > 0) & F.forall(
         F.col(fields),
-        lambda x: (F.instr(x, separator) > 0) | (F.instr(x, "\n") > 0) | (F.instr(x, "\r") > 0),
+        lambda x: x.isNotNull() & (F.instr(x, separator) == 0) & (F.instr(x, "\n") == 0) & (F.instr(x, "\r") == 0),
     )
-    flagged = df.select(F.col(fields), bad.alias("_bad"))
-    (flagged.where(~F.col("_bad"))
+    written = Observation()
+    (df.select(F.col(fields), F.coalesce(fits, F.lit(False)).alias("_fits"))
+     .observe(written, F.count_if(~F.col("_fits")).alias("rejected"))
+     .where("_fits")
      .select(F.array_join(fields, separator).alias("value"))
      .write.mode("errorifexists").text(path))
-    return flagged.where(F.col("_bad")).count()
+    return written.get["rejected"]
 
 
 SOURCE_TYPES = ("file", "folder")
@@ -135,5 +161,5 @@ def read_source(spark: SparkSession, path: str, source_type: str = "file", separ
     if source_type == "file":
         return read_delimited_text(spark, path, separator, charset)
     if source_type == "folder":
-        return read_folder_text(spark, path, separator)
-    raise ValueError(f"Invalid data type: {source_type!r}")
+        return read_folder_text(spark, path, separator, charset)
+    raise ValueError(f"source type {source_type!r} is none of {SOURCE_TYPES}")
