@@ -129,7 +129,8 @@ def test_parse_step_previews(spark, scale):
 def test_parse_made_up_previews(spark):
     # Made-up preview texts with quotes, escapes, numbers and junk.
     texts = ["['3', '1.5', 'x']", "[3.0, 1.5]", "'42'", "[]", "['a, b', \"it's\"]", "['tab\\there']",
-             "['back\\\\slash']", "[1, 2", "nonsense", None, "['x'] ", "-7"]
+             "['back\\\\slash']", "[1, 2", "nonsense", None, "['x'] ", "-7",
+             repr(["caf\xe9\x07", "\u200b", "\U000e0001 \\x41", "\\"]), r"['\xe9', '\u4e2d\'']"]
     df = spark.createDataFrame([(i, 0, "s", t) for i, t in enumerate(texts)],
                                "preview_id bigint, task_id bigint, step string, data string")
     from weft.plans.jobs import parse_preview_literal
@@ -139,8 +140,8 @@ def test_parse_made_up_previews(spark):
     assert got == [parse_literal(t) for t in texts]
 
 
-def test_load_saved_models_against_python(spark):
-    from weft.plans.graphs import load_saved_models
+def test_requested_models_against_python(spark):
+    from weft.plans.graphs import resolve_requested_models
     from weft.plans.jobs import MODEL_TYPES
 
     root = data_dir("sf0.1")
@@ -167,7 +168,7 @@ def test_load_saved_models_against_python(spark):
             status = ("unknown_type" if declared not in MODEL_TYPES else "missing_path" if not present
                       else "type_mismatch" if hit[1] != declared else "ok")
             want[(task, node)] = (status, hit[0] if present else None)
-    got = {(r.task_id, r.node_id): (r.status, r.save_id) for r in load_saved_models(spark, root).collect()}
+    got = {(r.task_id, r.node_id): (r.status, r.save_id) for r in resolve_requested_models(spark, root).collect()}
     assert got == want and want
 
 

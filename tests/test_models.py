@@ -9,7 +9,7 @@ from weft.operators import train as M
 from weft.operators.numeric import label_and_features
 from weft.operators.predict import predict
 from weft.session import fresh_path
-from weft.sources.models import MODEL_CLASSES, load_model, save_model
+from weft.sources.models import MODEL_CLASSES, account_model_path, load_model, reload_models, save_model
 
 
 def _labelled(spark, rows):
@@ -109,3 +109,24 @@ def test_loading_refuses_unknown_types_and_missing_paths(spark):
         load_model(spark, fresh_path(spark, "x"), "kmeans")
     assert set(MODEL_CLASSES) == {"kmeans", "fpgrowth", "logistic-regression", "word2vec", "decision-tree",
                                   "svm", "naive-bayes"}
+
+
+def test_models_without_labels_are_reloaded(spark):
+    words = spark.createDataFrame([(["a", "b", "c"],)] * 6, "items array<string>")
+    points = spark.createDataFrame([([0.0, 1.0],), ([9.0, 8.0],)], "values array<double>")
+    models = {"kmeans": M.train_kmeans(points, 2), "fpgrowth": M.train_fpgrowth(words, 0.5),
+              "word2vec": M.train_word2vec(words, 4, "items")}
+    folder = fresh_path(spark, "test-models")
+    for kind, model in models.items():
+        save_model(spark, model, account_model_path(folder, 7, f"models/{kind}"))
+    asked = [(7, f"models/{kind}", kind) for kind in models]
+    refused = [(8, "models/kmeans", "kmeans"), (7, "models/kmeans", "svm"), (7, "models/kmeans", "other")]
+    got = [(r.status, r.model_class) for r in reload_models(spark, folder, asked + refused).collect()]
+    assert got == [("loaded", type(m).__name__) for m in models.values()] + [
+        ("missing_path", None), ("type_mismatch", None), ("unknown_type", None)]
+
+
+@pytest.mark.parametrize("train", [M.train_logistic, M.train_decision_tree, M.train_svm, M.train_naive_bayes])
+def test_rows_of_different_widths_are_refused(spark, train):
+    with pytest.raises(ValueError, match="same number of features"):
+        train(_labelled(spark, [*F5, (1, 2)]))

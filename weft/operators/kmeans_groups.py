@@ -71,17 +71,15 @@ def fit_grouped_kmeans(points: DataFrame, ks: list[int], max_iter: int = 20, see
     """Fit k-means for every group and every k in ``ks``.
 
     ``points`` has one row per point: ``group``, a unique ``row_id`` and
-    ``values`` (array<double>, one length per group). A (group, k) is fitted
+    ``values`` (array<double>, one length per group). Every step reads them, so
+    pass a table that is stored or checkpointed. A (group, k) is fitted
     when the group has at least k distinct points. Returns a checkpointed
     DataFrame ``(group, k, centres array<array<double>>)``.
     """
     spark = points.sparkSession
     checkpoint_root(spark)
     k_max = max(ks)
-    # The points are read by every step: cut their lineage once (reliable
-    # checkpoint) and keep the checkpointed copy in memory for the steps.
-    pts = points.select(group, row_id, values).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-    log.info("k-means: points ready")
+    pts = points.select(group, row_id, values).persist(StorageLevel.MEMORY_AND_DISK)
     distinct = pts.groupBy(group).agg(F.count_distinct(values).alias("_nd"))
 
     # Seeding: first centre uniformly, then each next one by D^2 weighting.
@@ -114,8 +112,6 @@ def fit_grouped_kmeans(points: DataFrame, ks: list[int], max_iter: int = 20, see
     # broadcast it when it is under the limit, else shuffle-join.
     small = _broadcast_if_small(centres, F.flatten("centres"), broadcast_limit_bytes) is not centres
 
-    width = pts.agg(F.max(F.size(values))).first()[0] or 0
-
     # Runs whose centres stopped moving are at a fixed point of the Lloyd
     # step: they are set aside, and later steps only touch moving runs.
     settled = []
@@ -123,7 +119,7 @@ def fit_grouped_kmeans(points: DataFrame, ks: list[int], max_iter: int = 20, see
         joined = pts.join(F.broadcast(centres) if small else centres, group)
         idx, _d = nearest(F.col(values), F.col("centres"))
         members = joined.select(group, "k", idx.alias("cluster"), values)
-        new = members_means(members, group, values, width)
+        new = members_means(members, group, values)
         moved = centres.join(new, [group, "k"], "left").select(
             group, "k", "centres",
             F.transform(
@@ -150,27 +146,11 @@ def fit_grouped_kmeans(points: DataFrame, ks: list[int], max_iter: int = 20, see
     return centres
 
 
-def members_means(members: DataFrame, group: str, values: str, width: int,
-                  narrow_limit: int = 64) -> DataFrame:
-    """Per (group, k): map of cluster -> mean of its members' ``values``.
-
-    Up to ``narrow_limit`` coordinates, each coordinate is a plain ``sum``
-    (code-generated hash aggregation, partial per task); wider points use
-    ``Summarizer.mean`` on vectors.
-    """
-    if width <= narrow_limit:
-        sums = [F.sum(F.get(F.col(values), i)).alias(f"_s{i}") for i in range(width)]
-        agg = members.groupBy(group, "k", "cluster").agg(
-            F.count(F.lit(1)).alias("_n"), F.first(F.size(values)).alias("_w"), *sums
-        )
-        mean = F.slice(F.array(*[F.col(f"_s{i}") / F.col("_n") for i in range(width)]), F.lit(1), F.col("_w"))
-    else:
-        agg = members.groupBy(group, "k", "cluster").agg(
-            Summarizer.mean(array_to_vector(values)).alias("_m")
-        )
-        mean = vector_to_array("_m")
+def members_means(members: DataFrame, group: str, values: str) -> DataFrame:
+    """Per (group, k): map of cluster -> mean of its members' ``values``."""
+    agg = members.groupBy(group, "k", "cluster").agg(Summarizer.mean(array_to_vector(values)).alias("_m"))
     return agg.groupBy(group, "k").agg(
-        F.map_from_entries(F.collect_list(F.struct("cluster", mean))).alias("_new")
+        F.map_from_entries(F.collect_list(F.struct("cluster", vector_to_array("_m")))).alias("_new")
     )
 
 

@@ -33,11 +33,18 @@ def with_vectors(df: DataFrame, features: str = "features", output: str = VECTOR
     return df.withColumn(output, array_to_vector(F.col(features)))
 
 
-def _check_labels(df: DataFrame, num_classes: int, label: str = "label") -> None:
-    """Labels must be integers in 0..num_classes-1 (one aggregate over the data)."""
-    bad = df.where(~F.col(label).isin(*[float(i) for i in range(num_classes)])).limit(1).count()
+def _check_width(least: int | None, most: int | None) -> None:
+    if least != most:
+        raise ValueError(f"examples need the same number of features, but have {least} to {most}")
+
+
+def _check_examples(df: DataFrame, num_classes: int, features: str, label: str = "label") -> None:
+    """Labels must be integers in 0..num_classes-1 and rows equally long (one aggregate over the data)."""
+    bad, least, most = df.agg(F.count_if(~F.col(label).isin(*[float(i) for i in range(num_classes)])),
+                              F.min(F.size(features)), F.max(F.size(features))).first()
     if bad:
         raise ValueError(f"labels must be in 0..{num_classes - 1}")
+    _check_width(least, most)
 
 
 def train_kmeans(df: DataFrame, k: int, max_iter: int = 20, values: str = "values", seed: int = SEED):
@@ -88,7 +95,7 @@ def word_vectors(model) -> DataFrame:
 def train_logistic(df: DataFrame, num_classes: int = 2, max_iter: int = 100, fit_intercept: bool = False,
                    reg_param: float = 0.0, features: str = "features"):
     """Logistic regression by L-BFGS: binomial for 2 classes, else multinomial."""
-    _check_labels(df, num_classes)
+    _check_examples(df, num_classes, features)
     lr = LogisticRegression(
         featuresCol=VECTOR, labelCol="label", maxIter=max_iter, regParam=reg_param,
         fitIntercept=fit_intercept, tol=1e-6,
@@ -100,7 +107,7 @@ def train_logistic(df: DataFrame, num_classes: int = 2, max_iter: int = 100, fit
 def train_decision_tree(df: DataFrame, num_classes: int = 2, max_depth: int = 5, max_bins: int = 32,
                         features: str = "features", seed: int = SEED):
     """Classification tree: Gini impurity, all features continuous."""
-    _check_labels(df, num_classes)
+    _check_examples(df, num_classes, features)
     dt = DecisionTreeClassifier(featuresCol=VECTOR, labelCol="label", impurity="gini", maxDepth=max_depth,
                                 maxBins=max_bins, minInstancesPerNode=1, seed=seed)
     return dt.fit(with_vectors(df, features))
@@ -109,7 +116,7 @@ def train_decision_tree(df: DataFrame, num_classes: int = 2, max_depth: int = 5,
 def train_svm(df: DataFrame, max_iter: int = 100, reg_param: float = 0.01, fit_intercept: bool = False,
               standardization: bool = False, features: str = "features"):
     """Binary linear SVM (hinge loss, L2 penalty); labels must be 0 or 1."""
-    _check_labels(df, 2)
+    _check_examples(df, 2, features)
     svm = LinearSVC(featuresCol=VECTOR, labelCol="label", maxIter=max_iter, regParam=reg_param,
                     fitIntercept=fit_intercept, standardization=standardization)
     return svm.fit(with_vectors(df, features))
@@ -123,7 +130,9 @@ def train_naive_bayes(df: DataFrame, smoothing: float = 1.0, features: str = "fe
     labels as they appear in the data (ties go to the smaller label).
     Features must be non-negative.
     """
-    labels = [r[0] for r in df.select("label").distinct().orderBy("label").collect()]
+    found = df.groupBy("label").agg(F.min(F.size(features)), F.max(F.size(features))).orderBy("label").collect()
+    _check_width(min((r[1] for r in found), default=None), max((r[2] for r in found), default=None))
+    labels = [r[0] for r in found]
     if any(lab is None for lab in labels):
         raise ValueError("labels must not be null")
     index = (F.array_position(F.lit([float(lab) for lab in labels]), F.col("label").cast("double")) - 1).cast("double")

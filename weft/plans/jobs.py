@@ -314,15 +314,29 @@ _PREVIEW_ELEMENT = (
 _PREVIEW_BARE = rf"(?s)\A(?:{_PREVIEW_ELEMENT})\z"
 
 
+# An escaped character by its hexadecimal code point (surrogates are not characters), any other
+# escape, or text without escapes.
+_CODE_ESCAPE = (
+    r"\\x[0-9a-fA-F]{2}|\\u(?![dD][89a-fA-F])[0-9a-fA-F]{4}"
+    r"|\\U(?:0000(?![dD][89a-fA-F])|000[1-9a-fA-F]|0010)[0-9a-fA-F]{4}"
+)
+_ESCAPED_PIECE = rf"(?s)({_CODE_ESCAPE}|\\.|[^\\]++)"
+_PLAIN_ESCAPES = {r"\\": "\\", r"\'": "'", r'\"': '"', r"\n": "\n", r"\t": "\t", r"\r": "\r"}
+
+
+def _unescaped(piece: Column) -> Column:
+    code = F.decode(F.unhex(F.lpad(F.substring(piece, 3, 8), 8, "0")), "UTF-32")
+    text = F.when(piece.rlike(rf"\A(?:{_CODE_ESCAPE})\z"), code)
+    for escape, char in _PLAIN_ESCAPES.items():
+        text = text.when(piece == escape, char)
+    return text.otherwise(piece)
+
+
 def _unquote(token: Column) -> Column:
-    """Strip quotes from a quoted element and undo backslash escapes."""
+    """Strip quotes from a quoted element and undo backslash escapes; unknown escapes stay as written."""
     body = F.substring(token, F.lit(2), F.length(token) - 2)
-    # Escaped backslashes are parked on a NUL character while the other
-    # escapes are undone, then restored.
-    s = F.regexp_replace(body, r"\\\\", "\u0000")
-    for esc, char in ((r"\\n", "\n"), (r"\\t", "\t"), (r"\\r", "\r"), (r"\\'", "'"), (r'\\"', '"')):
-        s = F.regexp_replace(s, esc, char.replace("\\", "\\\\"))
-    s = F.regexp_replace(s, "\u0000", r"\\")
+    pieces = F.regexp_extract_all(body, F.lit(_ESCAPED_PIECE), 1)
+    s = F.when(F.instr(body, "\\") == 0, body).otherwise(F.array_join(F.transform(pieces, _unescaped), ""))
     quoted = token.startswith("'") | token.startswith('"')
     return F.when(quoted, s).otherwise(token)
 

@@ -188,13 +188,14 @@ def catalog_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_file_heads(spark: SparkSession, root: str) -> DataFrame:
     """The first three lines of each file by line number, split into fields."""
-    lines = parsed_lines(spark, root)
     w = Window.partitionBy("file_id").orderBy("line_no")
     # row_number with a filter on it is planned with a partial per-task top 3
-    # before the shuffle, so a very large file sends only 3 rows per task.
-    return (lines.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= 3)
-            .select("file_id", F.col("rank").cast("int"), "line_no", "fields"))
+    # before the shuffle, so a very large file sends only 3 rows per task, and
+    # only the lines kept are joined and split.
+    heads = (read_table(spark, root, "text_lines").withColumn("rank", F.row_number().over(w))
+             .where(F.col("rank") <= 3))
+    lines = parse_catalog_lines(heads, read_table(spark, root, "data_files"), keep=("rank",))
+    return lines.select("file_id", F.col("rank").cast("int"), "line_no", "fields")
 
 
 def duplicate_lines_per_file(spark: SparkSession, root: str) -> DataFrame:

@@ -19,10 +19,10 @@ from pyspark.sql import types as T
 from weft.functions.text import in_hash_sample
 from weft.operators import train as M
 from weft.operators.kmeans_groups import assign_clusters, fit_grouped_kmeans
-from weft.operators.numeric import clean_points, label_and_features, numeric_rows, rows_of_modal_width
+from weft.operators.numeric import clean_points, label_and_features, numeric_rows
 from weft.operators.predict import predict
 from weft.plans.lines import parsed_lines
-from weft.session import fresh_path
+from weft.session import checkpoint_root, fresh_path
 from weft.sources.models import load_model, save_model
 from weft.sources.tables import read_table
 from weft.sources.delimited import parse_catalog_lines
@@ -34,15 +34,14 @@ def training_rows(spark: SparkSession, root: str, file_id: int = SHARED_FILE) ->
     """Labelled rows of one file: line_id, label, features (array<double>).
 
     Rows must have all-numeric, finite, non-negative fields and at least two
-    of them; rows of another width than the file's most common one are left
-    out, since every example needs the same number of features. The file
-    filter reaches the Parquet scan of the lines.
+    of them. Trainers refuse rows of different widths. The file filter reaches
+    the Parquet scan of the lines.
     """
     lines = read_table(spark, root, "text_lines").where(F.col("file_id") == file_id)
     files = read_table(spark, root, "data_files").where(F.col("file_id") == file_id)
     parsed = parse_catalog_lines(lines, files)
     nums = numeric_rows(parsed, finite=True, non_negative=True, min_fields=2)
-    return label_and_features(rows_of_modal_width(nums, "values")).select("line_id", "label", "features")
+    return label_and_features(nums).select("line_id", "label", "features")
 
 
 def _weights(spark: SparkSession, values, name: str) -> DataFrame:
@@ -199,7 +198,9 @@ def predict_svm(spark: SparkSession, root: str) -> DataFrame:
 
 def holdout_accuracy(spark: SparkSession, root: str, test_fraction: float = 0.2) -> DataFrame:
     """Test accuracy of four classifiers with a repeatable split by line_id hash."""
-    rows = training_rows(spark, root).withColumn("_test", in_hash_sample("line_id", test_fraction, 666))
+    checkpoint_root(spark)
+    # Parsed once for all fits and scores.
+    rows = training_rows(spark, root).withColumn("_test", in_hash_sample("line_id", test_fraction, 666)).checkpoint()
     train, test = rows.where(~F.col("_test")), rows.where(F.col("_test"))
     trainers = {
         "logistic": lambda: M.train_logistic(train, num_classes=2, max_iter=100),
@@ -266,7 +267,9 @@ def logistic_multiclass(spark: SparkSession, root: str) -> DataFrame:
 # Clustering of points files ----------------------------------------------------
 
 def _clean_points(spark: SparkSession, root: str) -> DataFrame:
-    return clean_points(parsed_lines(spark, root, kinds=["points"])).select("line_id", "file_id", "values")
+    """Numeric rows of points files, parsed once for fitting and assignment."""
+    checkpoint_root(spark)
+    return clean_points(parsed_lines(spark, root, kinds=["points"])).select("line_id", "file_id", "values").checkpoint()
 
 
 def kmeans_train(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
@@ -300,6 +303,21 @@ def predict_kmeans(spark: SparkSession, root: str) -> DataFrame:
 
 # Train, save, load and score ------------------------------------------------------
 
+def fit_model(spark: SparkSession, root: str, model_type: str):
+    """Fit a model of any type on the uploaded files, with the parameters of that type's job."""
+    baskets = parsed_lines(spark, root, kinds=["basket"]).select(F.array_distinct("fields").alias("items"))
+    trainers = {
+        "kmeans": lambda: M.train_kmeans(training_rows(spark, root), 3, values="features"),
+        "fpgrowth": lambda: M.train_fpgrowth(baskets, 0.01),
+        "word2vec": lambda: fit_word_vectors(spark, root),
+        "logistic-regression": lambda: M.train_logistic(training_rows(spark, root)),
+        "decision-tree": lambda: M.train_decision_tree(training_rows(spark, root)),
+        "svm": lambda: M.train_svm(training_rows(spark, root)),
+        "naive-bayes": lambda: M.train_naive_bayes(training_rows(spark, root)),
+    }
+    return trainers[model_type]()
+
+
 def fit_and_save_logistic(spark: SparkSession, root: str, model_path: str):
     """Fit the binary logistic model on the shared file and save it (refusing an existing path)."""
     model = M.train_logistic(training_rows(spark, root), num_classes=2, max_iter=100)

@@ -29,6 +29,9 @@ from weft.session import path_exists
 
 FIELDS = "fields"
 
+# Parts that a file's lines are dealt into when the catalog is joined by a shuffle.
+FILE_PARTS = 32
+
 
 def parse_catalog_lines(lines: DataFrame, files: DataFrame, kinds: list[str] | None = None,
                         keep: tuple[str, ...] = ()) -> DataFrame:
@@ -38,19 +41,24 @@ def parse_catalog_lines(lines: DataFrame, files: DataFrame, kinds: list[str] | N
     catalog with ``file_id, separator, kind``. Lines whose file is not in the
     catalog are left out (inner join). ``kinds`` keeps only files of those
     declared kinds; the filter runs on the small catalog side before the join.
-    ``keep`` names extra columns to carry along: ``line``, ``separator`` or
-    ``kind``.
+    ``keep`` names extra columns to carry along: ``line``, ``separator``,
+    ``kind`` or further columns of ``lines``.
 
     The catalog side is reduced to the few columns needed, so Spark broadcasts
-    it when its size is under the broadcast threshold and otherwise plans a
-    shuffle join, where adaptive execution splits a skewed file's partition.
+    it when its size is under the broadcast threshold. Beyond that the join
+    shuffles by file and part of the file, so that a very large file spreads over
+    ``FILE_PARTS`` tasks and later aggregates per file merge partial results.
     """
     cat = files.select("file_id", "separator", "kind")
     if kinds is not None:
         cat = cat.where(F.col("kind").isin(list(kinds)))
     if "kind" not in keep:
         cat = cat.drop("kind")
-    joined = lines.select("line_id", "file_id", "line_no", "line").join(cat, "file_id")
+    cat = cat.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(FILE_PARTS - 1))))
+    part = F.pmod(F.xxhash64("line_id"), F.lit(FILE_PARTS)).cast("int")
+    extra = [c for c in keep if c not in ("line", "separator", "kind")]
+    joined = lines.select("line_id", "file_id", "line_no", "line", *extra, part.alias("_part")
+                          ).join(cat, ["file_id", "_part"])
     return joined.select(
         "line_id", "file_id", "line_no",
         split_literal("line", F.col("separator")).alias(FIELDS),
