@@ -151,6 +151,20 @@ def test_leaks_are_found_exact_and_reworded(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 and find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_leaks_are_found_however_many_documents_hold_them(spark):
+    item = words(20, 30)
+    docs = []
+    for i in range(3000):
+        text = words(1000 + i, 90)
+        if i % 3 == 0:
+            changed = [f"other{i}" if (j + i) % 6 == 0 else w for j, w in enumerate(item)]
+            text[i % 50:i % 50] = changed if i % 2 else item
+        docs.append((i, " ".join(text)))
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame([(1, " ".join(item)), (2, " ".join(words(21, 30)))], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 1) for i in range(0, 3000, 3)}
+
+
 def test_common_subsequence_equals_the_table_method():
     draw = np.random.default_rng(1)
     for _ in range(30):

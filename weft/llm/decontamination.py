@@ -6,9 +6,14 @@
    item and is passed over, which leaves few.
 2. A randomised SVD of these vectors and the items', computed over all tasks,
    gives the latent space in which passages search items by cosine.
+   Passages that share several runs of three words with an item are candidates
+   whatever their cosine.
 3. Each candidate is checked word by word: the longest common subsequence must hold
    most of the item, and most of its answer unless nearly all of it is there.
 
+Word frequencies leave out words that follow each other as in an item, so an item
+weighs the same however often it leaked.
+
 The benchmark is taken in blocks of ``BLOCK_ITEMS`` items, so what the tasks are
 sent has a fixed size. Everything else is computed over all documents.
 """
@@ -35,6 +40,8 @@ WIDTH = 2 * STEP
 MIN_WORDS = 8
 # Words in more than this share of all stretches of one step have no weight.
 STOP_SHARE = 0.02
+# So many runs of three words in common make a passage and an item candidates.
+SHARED_RUNS = 3
 _SENTENCE = re.compile(r"(?<=[.!?])\s+")
 
 
@@ -61,6 +68,44 @@ class _Vocabulary:
         return found
 
 
+class _Runs:
+    """Runs of ``width`` words that the items hold, and which items hold each."""
+
+    def __init__(self, place: np.ndarray, item: np.ndarray, size: int, width: int):
+        self.size, self.width = size, width
+        self.runs = np.zeros(0, np.int64)
+        at, run = self._all(place)
+        inside = item[at] == item[at + width - 1]
+        held = np.unique(np.column_stack([run[inside], item[at[inside]]]), axis=0)
+        self.runs, self.first, self.count = np.unique(held[:, 0], return_index=True, return_counts=True)
+        self.item = held[:, 1]
+
+    def _all(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        known, last = place >= 0, max(len(place) - self.width + 1, 0)
+        at = np.flatnonzero(np.logical_and.reduce([known[i:i + last] for i in range(self.width)]))
+        run = np.zeros(len(at), np.int64)
+        for i in range(self.width):
+            run = run * self.size + place[at + i]
+        return at, run
+
+    def find(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where runs of the items begin, and their numbers; they may cross texts."""
+        at, run = self._all(place)
+        if not len(self.runs):
+            return at[:0], at[:0]
+        number = np.minimum(np.searchsorted(self.runs, run), len(self.runs) - 1)
+        same = self.runs[number] == run
+        return at[same], number[same]
+
+    def shared(self, place: np.ndarray, row: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """How many runs each row has in common with each item."""
+        at, number = self.find(place)
+        inside = row[at] == row[at + self.width - 1]
+        at, number = at[inside], number[inside]
+        item = self.item[ragged(self.first[number], self.count[number])]
+        return np.bincount(np.repeat(row[at], self.count[number]) * shape[1] + item, minlength=shape[0] * shape[1]).reshape(shape)
+
+
 @dataclass(frozen=True)
 class _Item:
     item_id: int
@@ -139,8 +184,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     (cosine in the latent space).
 
     Null texts and null ids match nothing, on either side, and neither do items of
-    fewer than eight words or of very common words alone, which ordinary language
-    repeats by chance. Repeated rows
+    fewer than eight words, which ordinary language repeats by chance. Items of very
+    common words alone are found where runs of their words are kept. Repeated rows
     give the pair once. An empty corpus or benchmark gives no rows. Only the id and
     text columns are read. Case and signs do not count.
     """
@@ -171,9 +216,12 @@ def _leaks_of_block(texts: DataFrame, items: list[_Item], cosine: float, share:
         return spark.createDataFrame([], _FOUND)
     vocabulary = _Vocabulary(np.concatenate([i.words for i in items]))
     size = len(vocabulary.words)
+    item_row = np.repeat(np.arange(len(items)), [len(i.words) for i in items])
+    item_place = vocabulary.places(np.concatenate([i.words for i in items]))
+    pairs, triples = (_Runs(item_place, item_row, size, width) for width in (2, 3))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Stretches of one step that hold each word of the vocabulary; last, how many there are."""
+        """Stretches of one step that hold each word of the vocabulary outside items; last, how many there are."""
         total = np.zeros(size + 1, np.int64)
         for batch in small_batches(batches, "text"):
             words, first = _words(batch.column("text"))
@@ -181,6 +229,8 @@ def _leaks_of_block(texts: DataFrame, items: list[_Item], cosine: float, share:
             own = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
             stretch = np.cumsum(own % STEP == 0)
             known = place >= 0
+            copied = pairs.find(place)[0]
+            known[copied] = known[copied + 1] = False
             once = np.unique(stretch[known] * size + place[known])
             total[:-1] += np.bincount(once % size, minlength=size)
             total[-1] += stretch[-1] if len(stretch) else 0
@@ -200,6 +250,9 @@ def _leaks_of_block(texts: DataFrame, items: list[_Item], cosine: float, share:
             place = vocabulary.places(words)
             inside = np.append(0, np.cumsum(np.where(place >= 0, weight[place], 0)))
             outside = np.append(0, np.cumsum(place < 0)) * max(weight.max(), 1e-9)
+            runs = np.zeros(len(words) + 1, np.int64)
+            runs[triples.find(place)[0] + 1] = 1
+            runs = np.cumsum(runs)
             length = np.diff(first)
             count = np.maximum(-(-length // STEP) - 1, (length > 0).astype(np.int64))
             row = np.repeat(np.arange(len(length)), count)
@@ -207,22 +260,22 @@ def _leaks_of_block(texts: DataFrame, items: list[_Item], cosine: float, share:
             end = np.minimum(start + WIDTH, first[row + 1])
             own = inside[end] - inside[start]
             norm = own + outside[end] - outside[start]
-            near = np.flatnonzero((own >= cosine ** 2 * norm) & (own > 0))
+            shared = runs[np.maximum(end - 2, start)] - runs[start]
+            near = np.flatnonzero((own >= cosine ** 2 * norm) & (own > 0) | (shared >= SHARED_RUNS))
             row, start, end = row[near], start[near], end[near]
             low, high = np.maximum(start - STEP, first[row]), np.minimum(end + STEP, first[row + 1])
             offsets = pa.array(np.append(0, np.cumsum(high - low)), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row)), pa.array(np.sqrt(norm[near])), pa.array(start - low),
+                [batch.column("id").take(pa.array(row)), pa.array(np.sqrt(np.maximum(norm[near], 1e-18))), pa.array(start - low),
                  pa.array(end - low), pa.ListArray.from_arrays(offsets, pa.array(words[ragged(low, high - low)].view(np.int64)))],
                 ["id", "norm", "low", "high", "words"])
 
     near = stored(texts.mapInArrow(passages, "id long, norm double, low long, high long, words array<long>"), "passages")
-    item_row = np.repeat(np.arange(len(items)), [len(i.words) for i in items])
-    asked = _Rows(vocabulary.places(np.concatenate([i.words for i in items])), item_row, len(items), idf)
+    asked = _Rows(item_place, item_row, len(items), idf)
     asked.divide(asked.norms())
 
-    def vectors(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, _Rows]]:
-        """Unit TF-IDF vectors of some thousand passages at a time."""
+    def vectors(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, _Rows]]:
+        """Some thousand passages at a time: their words' places and rows, and their unit TF-IDF vectors."""
         for i in range(0, len(batch), 2048):
             some = batch.slice(i, 2048)
             column = some.column("words")
@@ -230,7 +283,8 @@ def _leaks_of_block(texts: DataFrame, items: list[_Item], cosine: float, share:
             row = np.repeat(np.arange(len(some)), length)
             at = ragged(np.zeros(len(some), np.int64), length)
             core = (at >= some.column("low").to_numpy()[row]) & (at < some.column("high").to_numpy()[row])
-            yield some, _Rows(vocabulary.places(words[core]), row[core], len(some), idf).divide(some.column("norm").to_numpy())
+            place, row = vocabulary.places(words[core]), row[core]
+            yield some, place, row, _Rows(place, row, len(some), idf).divide(some.column("norm").to_numpy())
 
     def gram(right: np.ndarray) -> np.ndarray:
         """The passages' and items' matrix, transposed, times itself times ``right``, summed over all tasks."""
@@ -239,7 +293,7 @@ def _leaks_of_block(texts: DataFrame, items: list[_Item], cosine: float, share:
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(right.shape, np.float32)
             for batch in batches:
-                for _, rows in vectors(batch):
+                for *_, rows in vectors(batch):
                     total += rows.transposed_times(rows.times(right))
             yield pa.RecordBatch.from_arrays([pa.array(cuts), pa.array([total[c:c + 512].tobytes() for c in cuts], pa.binary())],
                                              ["part", "sums"])
@@ -267,11 +321,12 @@ def _leaks_of_block(texts: DataFrame, items: list[_Item], cosine: float, share:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for some, rows in vectors(batch):
+            for some, place, row, rows in vectors(batch):
                 similar = rows.times(latent) @ targets.T
+                likely = (similar >= cosine) | (triples.shared(place, row, similar.shape) >= SHARED_RUNS)
                 ids = some.column("id").to_pylist()
                 words = [w.values.to_numpy().view(np.uint64) for w in some.column("words")]
-                for i, j in zip(*(x.tolist() for x in np.nonzero(similar >= cosine))):
+                for i, j in zip(*(x.tolist() for x in np.nonzero(likely))):
                     item = items[j]
                     common = common_subsequence(words[i], item.words)
                     if common >= share * len(item.words) and (
