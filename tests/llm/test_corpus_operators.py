@@ -165,6 +165,18 @@ def test_leaks_are_found_however_many_documents_hold_them(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 1) for i in range(0, 3000, 3)}
 
 
+def test_leaks_of_long_and_short_items(spark):
+    item, short = words(30, 1000), ["To", "be", "or", "not"]
+    changed = [w if i % 6 else "other" for i, w in enumerate(item)]
+    texts = [(1, words(31, 77) + item + words(32, 50)), (2, words(33, 10) + changed), (3, item[:450] + words(34, 600)),
+             (4, words(35, 40) + short + words(36, 9)), (5, ["to", "be", "not", "or"]), (6, ["to", "be"]), (7, ["or", "not"])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "To be, or not?"), (3, "to be or not")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.n_words, r.n_common) for r in find_leaks(docs, benchmark).collect()}
+    assert set(found) == {(1, 1), (2, 1), (4, 2), (4, 3)}
+    assert found[1, 1] == (1000, 1000) and found[4, 2] == (4, 4)
+
+
 def test_common_subsequence_equals_the_table_method():
     draw = np.random.default_rng(1)
     for _ in range(30):

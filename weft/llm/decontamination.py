@@ -14,7 +14,11 @@
 Word frequencies leave out words that follow each other as in an item, so an item
 weighs the same however often it leaked.
 
-The benchmark is taken in blocks of ``BLOCK_ITEMS`` items, so what the tasks are
+Items longer than a passage are cut into parts of at most that size. Each part is
+searched alone, and what the parts have in common with a document is added up. Items
+too short to be told from chance when reworded must be there word for word.
+
+The benchmark is taken in blocks of ``BLOCK_ITEMS`` parts, so what the tasks are
 sent has a fixed size. Everything else is computed over all documents.
 """
 
@@ -31,18 +35,19 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, functions as F
 
 from weft.llm.components import stored
-from weft.llm.words import IS_LETTER, hash_spans, ragged, small_batches, split_words, text_bytes
+from weft.llm.words import IS_LETTER, hash_spans, ragged, small_batches, split_words, text_bytes, window_hashes
 
 BLOCK_ITEMS = 256
 STEP = 32
 # Passages are two steps long; one more step on either side is kept for the final check.
 WIDTH = 2 * STEP
+# Shorter items are only found word for word.
 MIN_WORDS = 8
 # Words in more than this share of all stretches of one step have no weight.
 STOP_SHARE = 0.02
 # So many runs of three words in common make a passage and an item candidates.
 SHARED_RUNS = 3
-_SENTENCE = re.compile(r"(?<=[.!?])\s+")
+_SENTENCE = re.compile(r"(?<=[.!?])\s+", re.ASCII)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,22 +112,33 @@ class _Runs:
 
 
 @dataclass(frozen=True)
-class _Item:
+class _Part:
+    """Words of an item, or of a part of it, and those that belong to the answer; sizes are the whole item's."""
+
     item_id: int
+    entry: int
+    part: int
     words: np.ndarray
     answer: np.ndarray
-
-
-def _read_items(items: list) -> list[_Item]:
-    """Words of each item and of its answer, the last sentence of at least three words."""
-    found = []
-    for item_id, text in items:
-        words = _words(pa.array([text], pa.string()))[0]
-        if len(words) >= MIN_WORDS:
-            sentences = [_words(pa.array([s], pa.string()))[0] for s in _SENTENCE.split(text.strip())]
-            answer = next((s for s in reversed(sentences) if len(s) >= 3), words)
-            found.append(_Item(item_id, words, answer))
-    return found
+    n_words: int
+    answer_words: int
+
+
+def _read_parts(entry: int, item_id: int, text: str) -> list[_Part]:
+    """Parts of an item, alike in size. Its answer is the last sentence of at least three words."""
+    words = _words(pa.array([text], pa.string()))[0]
+    start, end = 0, len(words)
+    last = len(words)
+    for sentence in reversed(_SENTENCE.split(text)):
+        length = len(_words(pa.array([sentence], pa.string()))[0])
+        if length >= 3:
+            start, end = last - length, last
+            break
+        last -= length
+    count = -(-len(words) // WIDTH)
+    cuts = [len(words) * i // count for i in range(count + 1)] if count else []
+    return [_Part(item_id, entry, i, words[a:b], words[max(a, start):min(b, end)], len(words), end - start)
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
 
 
 def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
@@ -180,13 +196,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Documents that hold benchmark items, exact or reworded.
 
     Returns one row for each document and item: ``id_col``, ``item_col``, n_words (of
-    the item), n_common (words in common order in the best passage) and similarity
-    (cosine in the latent space).
-
-    Null texts and null ids match nothing, on either side, and neither do items of
-    fewer than eight words, which ordinary language repeats by chance. Items of very
-    common words alone are found where runs of their words are kept. Repeated rows
-    give the pair once. An empty corpus or benchmark gives no rows. Only the id and
+    the item), n_common (words in common order in the best passage, for long items the sum over
+    their parts) and similarity (cosine in the latent space, for long items the mean
+    over the parts found).
+
+    Null texts and null ids match nothing, on either side, and neither do items
+    without words. Items of fewer than eight words are found word for word only, as
+    ordinary language comes close to them by chance; one of a single word is found
+    wherever that word stands. Items of very common words alone are found where runs
+    of their words are kept. Items may have any length. Repeated rows give the pair once. An empty corpus or benchmark gives no rows. Only the id and
     text columns are read. Case and signs do not count.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")
@@ -194,26 +212,69 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("text")
                              ).where("item is not null and text is not null").distinct()
     # Blocks come to the driver one after the other.
-    blocks, block = [], []
-    for row in items.orderBy("item", "text").toLocalIterator():
-        block.append(tuple(row))
-        if len(block) == BLOCK_ITEMS:
-            blocks.append(_leaks_of_block(texts, _read_items(block), cosine, share, sure_share, rank))
-            block = []
-    blocks.append(_leaks_of_block(texts, _read_items(block), cosine, share, sure_share, rank))
-    found = reduce(DataFrame.union, blocks)
-    best = found.groupBy("id", "item").agg(F.max(F.struct("n_common", "n_words", "similarity")).alias("b"))
+    found, block, short = [texts.sparkSession.createDataFrame([], _FOUND)], [], []
+    for entry, (item_id, text) in enumerate(items.orderBy("item", "text").toLocalIterator()):
+        for part in _read_parts(entry, item_id, text):
+            (block if part.n_words >= MIN_WORDS else short).append(part)
+            if len(block) == BLOCK_ITEMS:
+                found.append(_leaks_of_block(texts, block, cosine, share, sure_share, rank))
+                block = []
+            if len(short) == BLOCK_ITEMS * WIDTH:
+                found.append(_word_for_word(texts, short))
+                short = []
+    if block:
+        found.append(_leaks_of_block(texts, block, cosine, share, sure_share, rank))
+    if short:
+        found.append(_word_for_word(texts, short))
+    parts = reduce(DataFrame.union, found).groupBy("id", "item", "entry", "part").agg(
+        F.max(F.struct("n_common", "n_answer", "similarity", "n_words", "answer_words")).alias("b"))
+    whole = parts.groupBy("id", "item", "entry").agg(
+        *(F.sum(f"b.{c}").alias(c) for c in ("n_common", "n_answer")), F.avg("b.similarity").alias("similarity"),
+        *(F.max(f"b.{c}").alias(c) for c in ("n_words", "answer_words")))
+    held = whole.where(_is_held(F.col("n_common"), F.col("n_answer"), F.col("n_words"), F.col("answer_words"), share, sure_share))
+    best = held.groupBy("id", "item").agg(F.max(F.struct("n_common", "n_words", "similarity")).alias("b"))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "b.n_words", "b.n_common", "b.similarity")
 
 
-_FOUND = "id long, item long, n_words long, n_common long, similarity double"
+_FOUND = ("id long, item long, entry long, part long, n_words long, answer_words long, n_common long, n_answer long, "
+          "similarity double")
+
+
+def _is_held(common, answer, n_words, answer_words, share: float, sure_share: float):
+    """Whether so many common words make a leak; for numbers as for columns."""
+    return (common >= n_words * share) & ((common >= n_words * sure_share) | (answer * 2 >= answer_words))
+
+
+def _found_rows(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], [f.split()[0] for f in _FOUND.split(", ")])
+
+
+def _word_for_word(texts: DataFrame, items: list[_Part]) -> DataFrame:
+    """Documents that hold all words of an item one after the other."""
+    by_length: dict[int, dict[int, list[_Part]]] = {}
+    for item in items:
+        run = int(window_hashes(item.words, item.n_words)[0])
+        by_length.setdefault(item.n_words, {}).setdefault(run, []).append(item)
+    known = {n: _Vocabulary(np.array(list(runs), np.uint64)) for n, runs in by_length.items()}
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            words, first = _words(batch.column("text"))
+            doc, ids = np.repeat(np.arange(len(batch)), np.diff(first)), batch.column("id").to_pylist()
+            for n, runs in by_length.items():
+                place = known[n].places(window_hashes(words, n))
+                at = np.flatnonzero(place >= 0)
+                at = at[doc[at] == doc[at + n - 1]]
+                pairs = np.unique(np.column_stack([doc[at], place[at]]), axis=0).tolist()
+                yield from _found_rows([(ids[d], i.item_id, i.entry, 0, n, i.answer_words, n, i.answer_words, 1.0)
+                                        for d, p in pairs for i in runs[int(known[n].words[p])]])
+
+    return texts.mapInArrow(search, _FOUND)
 
 
-def _leaks_of_block(texts: DataFrame, items: list[_Item], cosine: float, share: float, sure_share: float,
+def _leaks_of_block(texts: DataFrame, items: list[_Part], cosine: float, share: float, sure_share: float,
                     rank: int) -> DataFrame:
-    spark = texts.sparkSession
-    if not items:
-        return spark.createDataFrame([], _FOUND)
     vocabulary = _Vocabulary(np.concatenate([i.words for i in items]))
     size = len(vocabulary.words)
     item_row = np.repeat(np.arange(len(items)), [len(i.words) for i in items])
@@ -328,12 +389,13 @@ def _leaks_of_block(texts: DataFrame, items: list[_Item], cosine: float, share:
                 words = [w.values.to_numpy().view(np.uint64) for w in some.column("words")]
                 for i, j in zip(*(x.tolist() for x in np.nonzero(likely))):
                     item = items[j]
-                    common = common_subsequence(words[i], item.words)
-                    if common >= share * len(item.words) and (
-                            common >= sure_share * len(item.words)
-                            or 2 * common_subsequence(words[i], item.answer) >= len(item.answer)):
-                        found.append((ids[i], item.item_id, len(item.words), common, float(similar[i, j])))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], [f.split()[0] for f in _FOUND.split(", ")])
+                    common, whole = common_subsequence(words[i], item.words), len(item.words) == item.n_words
+                    if whole and common < share * item.n_words:
+                        continue
+                    answer = common_subsequence(words[i], item.answer)
+                    if not whole or _is_held(common, answer, item.n_words, item.answer_words, share, sure_share):
+                        found.append((ids[i], item.item_id, item.entry, item.part, item.n_words, item.answer_words, common,
+                                      answer, float(similar[i, j])))
+            yield from _found_rows(found)
 
     return near.mapInArrow(check, _FOUND)
