@@ -205,6 +205,19 @@ def test_nearest_neighbours_reach_the_recall_of_brute_force(spark):
     assert nearest_neighbours(rows.limit(0), lambda i: i % 20 == 0).count() == 0
 
 
+@pytest.mark.parametrize("distinct", [1, 5, 20])
+def test_nearest_neighbours_among_few_distinct_vectors(spark, distinct):
+    vectors = np.random.default_rng(5).normal(size=(distinct, 8))[np.arange(120) % distinct]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = collections.defaultdict(list)
+    for r in nearest_neighbours(rows, lambda i: i % 20 == 0).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    scores = np.einsum("ij,kj->ik", vectors, vectors).round(9)
+    for query in range(0, 120, 20):
+        order = np.lexsort((np.arange(120), -scores[query]))
+        assert found[query] == order[order != query][:20].tolist()
+
+
 def test_languages_of_unknown_texts(spark):
     model = fit_languages(spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), ("x", None)], "text string, lang string"))
     rows = model.predict(spark.createDataFrame([("and the",), ("und die",), (None,), ("12 !",), ("",)], "text string")).collect()

@@ -43,7 +43,7 @@ def _edges(shard: int, a: np.ndarray, b: np.ndarray, fresh: np.ndarray) -> pa.Ta
 def _best(a: np.ndarray, b: np.ndarray, known: np.ndarray, vectors: np.ndarray, links: int) -> tuple[np.ndarray, ...]:
     """The closest distinct partners of each node, and which of them it did not have before."""
     pairs, first = np.unique((a.astype(np.int64) * len(vectors) + b) * 2 + ~known, return_index=True)
-    kept = np.append(True, pairs[1:] // 2 != pairs[:-1] // 2)
+    kept = np.diff(pairs // 2, prepend=-1) != 0
     a, b, known = a[first[kept]], b[first[kept]], known[first[kept]]
     score = np.concatenate([np.einsum("ij,ij->i", vectors[a[i:i + 65536]], vectors[b[i:i + 65536]])
                             for i in range(0, len(a), 65536)] or [np.zeros(0, np.float32)])
@@ -113,7 +113,8 @@ def greedy_search(vectors: np.ndarray, adjacent: np.ndarray, queries: np.ndarray
     """For all queries at once, walk from the best nodes of the beam until none is left to go on from.
 
     ``adjacent`` holds each node's neighbours, filled up with the node itself.
-    Returns the ``found`` best nodes of each query and their inner products.
+    Returns the ``found`` best nodes of each query and their inner products; places
+    that no node is left for have a product of minus infinity.
     """
     n, rows = len(vectors), np.arange(len(queries))[:, None]
     start = np.random.default_rng(4).permutation(n)[:max(entries, min(n, found))]
@@ -157,9 +158,9 @@ def _search_shard(found: int, beam: int):
         out = []
         for i in range(0, len(asked), 256):
             some = wanted[i:i + 256]
-            near, _ = greedy_search(vectors, adjacent, some.astype(np.float32), found, beam)
-            scores = np.einsum("ij,ikj->ik", some, exact[near])
-            out.append((np.repeat(asked[i:i + 256], near.shape[1]), number[near].ravel(), scores.ravel()))
+            near, rough = greedy_search(vectors, adjacent, some.astype(np.float32), found, beam)
+            scores, real = np.einsum("ij,ikj->ik", some, exact[near]), ~np.isneginf(rough)
+            out.append((np.repeat(asked[i:i + 256], real.sum(axis=1)), number[near][real], scores[real]))
         return pa.table([pa.array(np.concatenate(c)) for c in zip(*out)], ["asked", "node", "score"])
 
     return search
