@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from weft.llm import queries
+from weft.llm import neighbours, queries
 from weft.llm.decontamination import common_subsequence, find_leaks
 from weft.llm.language_id import fit_languages
 from weft.llm.main_text import extract_main_text, main_text
@@ -218,6 +218,27 @@ def test_nearest_neighbours_among_few_distinct_vectors(spark, distinct):
         assert found[query] == order[order != query][:20].tolist()
 
 
+def test_queries_are_searched_in_blocks(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+    search_shard = neighbours._search_shard
+
+    def counted(found, beam):
+        search = search_shard(found, beam)
+
+        def run(key, nodes, queries):
+            sizes.add(int(len(queries) > 60))
+            return search(key, nodes, queries)
+
+        return run
+
+    vectors = np.random.default_rng(6).normal(size=(200, 8))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole = nearest_neighbours(rows, lambda i: i >= 0).collect()
+    monkeypatch.setattr(neighbours, "_search_shard", counted)
+    assert sorted(nearest_neighbours(rows, lambda i: i >= 0, block_queries=25).collect()) == sorted(whole)
+    assert sizes.value == 0 and len(whole) == 4000
+
+
 def test_languages_of_unknown_texts(spark):
     model = fit_languages(spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), ("x", None)], "text string, lang string"))
     rows = model.predict(spark.createDataFrame([("and the",), ("und die",), (None,), ("12 !",), ("",)], "text string")).collect()

@@ -5,7 +5,8 @@ shard gets a graph linking each node to its closest ones: starting from neighbou
 along random directions, joins of the graph with itself propose the neighbours of
 neighbours, of which each node keeps the best, until few change. A query walks
 each shard's graph greedily from a few spread nodes, always going on from the best
-nodes found, and the shards' results are merged.
+nodes found, and the shards' results are merged. Queries are dealt into blocks of a
+fixed size, so a task holds one shard and one block.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from weft.llm.components import stored
 
 SHARD_NODES = 1 << 12
+# Queries that one task searches a shard for, about.
+BLOCK_QUERIES = 1 << 15
 _EDGES = "shard int, a int, b int, fresh boolean"
 
 
@@ -167,7 +170,8 @@ def _search_shard(found: int, beam: int):
 
 
 def nearest_neighbours(rows: DataFrame, is_query: Callable[[Column], Column], id_col: str = "vec_id", vector_col: str = "embedding",
-                       k: int = 20, links: int = 16, beam: int = 200) -> DataFrame:
+                       k: int = 20, links: int = 16, beam: int = 200,
+                       block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """The ``k`` rows with the largest inner product found for each query, itself excepted.
 
     ``is_query`` turns the id column into a condition that picks the queries among the
@@ -199,9 +203,11 @@ def nearest_neighbours(rows: DataFrame, is_query: Callable[[Column], Column], id
                         ["shard", "i"], "left")
 
     queries = clean.where(is_query(F.col("id"))).distinct().join(nodes.select("node", "vector"), "vector")
-    asked = (queries.select(F.col("node").alias("asked"), "vector").distinct()
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-    near = (linked.groupBy("shard").cogroup(asked.groupBy("shard"))
+    asked = stored(queries.select(F.col("node").alias("asked"), "vector").distinct(), "queries")
+    blocks = max(1, math.ceil(asked.count() / block_queries))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int")).withColumn("shard", every(shards))
+    near = (linked.withColumn("block", every(blocks)).groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
             .applyInArrow(_search_shard(k + 1, beam), "asked long, node long, score double"))
 
     def top(df: DataFrame, by: str, n: int) -> DataFrame:
