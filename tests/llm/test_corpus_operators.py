@@ -246,6 +246,18 @@ def test_languages_of_unknown_texts(spark):
     assert fit_languages(spark.createDataFrame([], "text string, lang string")).languages == []
 
 
+def test_all_runs_of_all_languages_count_in_parts_as_at_once(spark):
+    alphabet = [chr(c) for c in range(0x4E00, 0x9000)]
+    draw = random.Random(1)
+    large = [("".join(draw.choices(alphabet, k=20_000)), "large") for _ in range(30)]
+    examples = spark.createDataFrame([*large, ("the cat and the dog", "en"), ("der Hund und die Katze", "de")], "text string, lang string")
+    texts = spark.createDataFrame([("and the",), ("und die",), (large[0][0][:50],), (None,)], "text string")
+    whole, parts = (fit_languages(examples, part_contexts=n) for n in (1 << 30, 1 << 17))
+    assert whole.counts.count() > 400_000 and len(whole.cuts) == 2 and len(parts.cuts) > 2
+    found = [sorted((r.text or "", r.lang_pred, round(r.score, 6)) for r in m.predict(texts).collect()) for m in (whole, parts)]
+    assert found[0] == found[1] and [r[1] for r in found[0]] == ["und", "en", "de", "large"]
+
+
 @pytest.mark.parametrize("job,label,least", [
     (queries.document_quality, "quality", 0.97), (queries.document_toxicity, "toxic", 0.93), (queries.document_languages, None, 0.97)],
     ids=["quality", "toxicity", "language"])
