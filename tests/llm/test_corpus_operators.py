@@ -141,6 +141,16 @@ def test_main_text_leaves_out_what_is_not_the_article(spark):
     assert [len(r.text) for r in extract_main_text(pages).collect()] == [55, 0, 0, 0]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', 'div id="no-sidebar"', 'form action="/page"'])
+@pytest.mark.parametrize("inner", ["article", "main", "section"])
+def test_main_text_in_elements_that_look_like_something_else(wrapper, inner):
+    prose = "Some sentences of an article, long enough to be one. " * 5
+    page = f"""<body><div class="menu"><a href=x>Home</a></div><{wrapper}><{inner}><p>{prose}</p><p>{prose}</p></{inner}>
+        <div class="sidebar"><p>Beside it.</p></div><ol class="comments"><li><article class="comment-body"><p>Nice!</p></article></ol>
+        </{wrapper.split()[0]}><form>Sign up</form></body>"""
+    assert main_text(page) == " ".join((prose * 2).split())
+
+
 def test_leaks_are_found_exact_and_reworded(spark):
     item = words(7, 30)
     changed = [w if i % 8 else "other" for i, w in enumerate(item)]

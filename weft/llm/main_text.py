@@ -3,7 +3,8 @@
 Every block element of a page gets a density: its characters per tag, lowered the
 more of them stand in links. The element whose children's densities add up to the
 most holds the article. Elements that are marked as something else (navigation,
-forms, adverts, comments ...) are left out before anything is counted.
+forms, adverts, comments ...) are left out before anything is counted, unless they
+wrap the article: pages put all they have into a form or a "content has-sidebar".
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 # Elements that never hold article text.
-DROPPED = frozenset("nav footer aside form script style noscript template iframe object svg canvas button select "
+DROPPED = frozenset("nav footer aside script style noscript template iframe object svg canvas button select "
                     "textarea title head dialog menu audio video".split())
 # Elements whose content is not markup.
 RAW = frozenset("script style textarea title iframe noscript".split())
@@ -26,6 +27,9 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 # Start tags that end an open element of the same list.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
+ARTICLE = ("article", "main")
+# Without an article element, a marked element with this share of the page's unlinked text wraps the article.
+WRAPPER_SHARE = 0.75
 # Words in class, id or role that mark an element as something beside the article.
 ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|"
@@ -38,12 +42,15 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*
 
 
 class _Node:
-    __slots__ = ("name", "parent", "first", "last", "chars", "links", "tags", "link_tags", "total", "density")
+    __slots__ = ("name", "parent", "first", "last", "chars", "links", "tags", "link_tags", "total", "density",
+                 "aside", "plain", "heads")
 
-    def __init__(self, name: str, parent: _Node | None, first: int):
+    def __init__(self, name: str, parent: _Node | None, first: int, aside: bool = False, heads: int = 0):
         self.name, self.parent, self.first, self.last = name, parent, first, first
         self.chars = self.links = self.tags = self.link_tags = 0
         self.total = self.density = 0.0
+        # Marked as something else; unlinked characters and article, main and h1 elements in it.
+        self.aside, self.plain, self.heads = aside, 0, heads
 
 
 def _parse(html: str) -> tuple[list[_Node], list[str]]:
@@ -110,11 +117,12 @@ def _parse(html: str) -> tuple[list[_Node], list[str]]:
             node = stack[-1][1]
         marks = " ".join(m.strip("\"'") for m in MARK.findall(match[3])) if "=" in match[3] else ""
         own_header = name == "header" and not any(s[0] in ("article", "main") for s in stack)
-        if dropped or name in DROPPED or own_header or HIDDEN.search(match[3]) or (
-                marks and name not in ("article", "main") and ASIDE.search(marks)):
+        marked = bool(marks and ASIDE.search(marks))
+        aside = name == "form" or marked and name not in ARTICLE
+        if dropped or name in DROPPED or own_header or HIDDEN.search(match[3]):
             stack.append((name, None))
             dropped += 1
-        elif name in INLINE:
+        elif name in INLINE and not aside:
             node.tags += 1
             if name == "a":
                 node.link_tags += 1
@@ -122,11 +130,36 @@ def _parse(html: str) -> tuple[list[_Node], list[str]]:
             stack.append((name, node))
         else:
             parts.append(" ")
-            stack.append((name, _Node(name, node, len(parts))))
+            # Comments are often article elements too, but marked as comments.
+            heads = int(name == "h1" or name in ARTICLE and not marked)
+            stack.append((name, _Node(name, node, len(parts), aside, heads)))
     text(html[at:])
     close(1)
     root.last = len(parts)
-    return [*nodes, root], parts
+    return _without_asides([*nodes, root], parts), parts
+
+
+def _without_asides(nodes: list[_Node], parts: list[str]) -> list[_Node]:
+    """Leave out marked elements, and their text, unless they wrap the article."""
+    if not any(n.aside for n in nodes):
+        return nodes
+    for node in nodes:
+        node.plain += node.chars - node.links
+        if node.parent is not None:
+            node.parent.plain += node.plain
+            node.parent.heads += node.heads
+    least = WRAPPER_SHARE * nodes[-1].plain
+    article = any(n.name in ARTICLE and n.heads for n in nodes)
+    kept, gone = [], set()
+    for node in reversed(nodes):
+        if node.parent in gone:
+            gone.add(node)
+        elif node.aside and not node.heads and (article or node.plain < max(least, 1)):
+            gone.add(node)
+            parts[node.first - 1:node.last] = [""] * (node.last - node.first + 1)
+        else:
+            kept.append(node)
+    return kept[::-1]
 
 
 def _densities(nodes: list[_Node]) -> None:
