@@ -41,6 +41,10 @@ def predict(model, df: DataFrame, features: str = "features") -> DataFrame:
         return model.transform(vec).withColumn("prediction", F.col("prediction").cast("int")).drop(VECTOR)
     if isinstance(model, (LogisticRegressionModel, DecisionTreeClassificationModel, LinearSVCModel)):
         model = model.copy().setFeaturesCol(VECTOR)
+        if isinstance(model, LogisticRegressionModel):
+            # The summary of the fit refers to the session, which cannot be sent to the tasks
+            # once the session has observed a metric. The model passed in keeps its summary.
+            model._java_obj.setSummary(df.sparkSession._jvm.scala.Option.empty())
         out = model.transform(vec)
         if "probability" in out.columns and isinstance(model, LogisticRegressionModel):
             out = out.withColumn("probability", vector_to_array("probability"))
