@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -10,6 +11,7 @@ from weft.llm.decontamination import find_leaks
 from weft.llm.labelled import labelled_texts
 from weft.llm.language_id import fit_languages
 from weft.llm.main_text import extract_main_text
+from weft.llm.manifest import prove_rows, record_digest
 from weft.llm.near_duplicates import near_duplicate_classes
 from weft.llm.neighbours import nearest_neighbours
 from weft.llm.packing import pack_documents
@@ -89,3 +91,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, learned from four fifths of the labelled ones."""
     return _scored(spark, root, "toxic", fit_toxicity, 5, 0)
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Digests that prove every document unchanged, tried on texts of which a third arrive in lower case."""
+    docs = read_table(spark, root, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.lit(False))
+    leaf = record_digest(*fields, F.col("text"))
+    proofs = prove_rows(docs.select("doc_id", "lang", leaf.alias("leaf"),
+                                    F.when(changed, record_digest(*fields, lowered)).otherwise(leaf).alias("received")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
