@@ -14,6 +14,7 @@ from weft.llm.main_text import extract_main_text
 from weft.llm.manifest import prove_rows, record_digest
 from weft.llm.near_duplicates import near_duplicate_classes
 from weft.llm.neighbours import nearest_neighbours
+from weft.llm.open_windows import pack_as_they_come
 from weft.llm.packing import pack_documents
 from weft.llm.quality import fit_quality
 from weft.llm.repeated_passages import remove_repeated_passages
@@ -104,3 +105,8 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
                                     F.when(changed, record_digest(*fields, lowered)).otherwise(leaf).alias("received")))
     return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
                          (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_windows(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into windows of 2,048 tokens in one pass."""
+    return pack_as_they_come(read_table(spark, root, "documents"), vocabulary_file())
