@@ -16,6 +16,7 @@ from weft.llm.near_duplicates import near_duplicate_classes
 from weft.llm.neighbours import nearest_neighbours
 from weft.llm.open_windows import pack_as_they_come
 from weft.llm.packing import pack_documents
+from weft.llm.phrases import collocations
 from weft.llm.quality import fit_quality
 from weft.llm.repeated_passages import remove_repeated_passages
 from weft.llm.toxicity import fit_toxicity
@@ -110,3 +111,8 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
 def document_windows(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into windows of 2,048 tokens in one pass."""
     return pack_as_they_come(read_table(spark, root, "documents"), vocabulary_file())
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, root, "documents"))
