@@ -51,7 +51,8 @@ class WordRuns:
         self.piece = np.cumsum(_BREAKS[data], dtype=np.int64)[self.starts] + self.document
         self.langs = batch.column("lang").to_pylist()
         lang, lang_offsets = text_bytes(batch.column("lang"))
-        self.lang = hash_spans(lang, lang_offsets[:-1], lang_offsets[1:])
+        # Scrambled once more, or the language "es" with "en que" would look like "en" with "es que".
+        self.lang = mix(~hash_spans(lang, lang_offsets[:-1], lang_offsets[1:]))
         words = hash_spans(data, self.starts, self.ends)
         self._sums = []
         for base in _BASES:
@@ -107,7 +108,10 @@ def _count(docs: DataFrame, runs_of: Callable[[WordRuns], list[tuple[np.ndarray,
             rows = batch.column("row").to_numpy()
             for at, size in runs_of(runs):
                 keys, checks = runs.fingerprints(at, size)
-                order = np.argsort(keys, kind="stable")
+                # Sorted by the upper bits, with the place in the lower ones. Keys that differ in lower bits
+                # only may alternate; they then give several rows, which the sum puts together.
+                place = np.int64((1 << len(keys).bit_length()) - 1)
+                order = np.sort(keys & ~place | np.arange(len(keys))) & place
                 ordered = keys[order]
                 first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
                 word = at[order[first]]
@@ -118,7 +122,8 @@ def _count(docs: DataFrame, runs_of: Callable[[WordRuns], list[tuple[np.ndarray,
                      pa.array(np.add.reduceat(checks[order], first) if len(first) else checks)],
                     ["key", "n", "pointer", "checks"])
 
-    return (docs.mapInArrow(count, "key long, n long, pointer long, checks long").groupBy("key")
+    # Each batch is combined already; a second combination before the shuffle would find little to do.
+    return (docs.mapInArrow(count, "key long, n long, pointer long, checks long").repartition("key").groupBy("key")
             .agg(F.sum("n").alias("n"), F.min("pointer").alias("pointer"), F.sum("checks").alias("checks")))
 
 
