@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("accounts", "data_files", "text_lines", "folder_files", "job_tasks",
-          "status_updates", "step_previews", "model_saves")
+          "status_updates", "step_previews", "model_saves", "model_loads")
 
 
 def data_dir(scale: str) -> str:

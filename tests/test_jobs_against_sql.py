@@ -3,14 +3,14 @@
 import pytest
 
 from compare import assert_same, data_dir, duck
-from weft.plans import jobs, jobs_sql, lines, lines_sql
+from weft.plans import jobs, jobs_sql, lines, lines_sql, uploads, uploads_sql
 
 # Jobs whose function name differs from the name of their SQL constant.
 RENAMED = {"write_delimited_text": "write_delimited_text_roundtrip"}
 
 
 def _cases():
-    for module, sql_module in ((lines, lines_sql), (jobs, jobs_sql)):
+    for module, sql_module in ((lines, lines_sql), (jobs, jobs_sql), (uploads, uploads_sql)):
         for const in sorted(vars(sql_module)):
             if const.endswith("_SQL"):
                 name = const[: -len("_SQL")].lower()

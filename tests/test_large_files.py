@@ -1,11 +1,11 @@
 """Jobs per file when the catalog is too large to broadcast."""
 
-import re
-
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir
 from weft.plans import lines
+from weft.sources.delimited import join_catalog
 
 
 @pytest.fixture
@@ -17,13 +17,23 @@ def no_broadcast(spark):
     spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("job", [lines.file_profile, lines.approx_distinct_field_values, lines.separator_audit])
-def test_a_file_spreads_over_tasks(spark, no_broadcast, job):
-    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
-    # Lines meet the catalog by file and part; partial aggregates are dealt anew.
-    assert any("_part" in keys for keys in dealt)
-    assert any("file_id" in keys and "_part" not in keys for keys in dealt)
+def test_large_files_are_not_shuffled_by_file(spark, no_broadcast):
+    # One file holds nearly all lines.
+    rows = [(i, 1 if i % 50 else i, str(i)) for i in range(5000)]
+    lines = spark.createDataFrame(rows, "line_id long, file_id long, line string").repartition(6)
+    catalog = spark.createDataFrame([(i, ",") for i in range(0, 5000, 100)] + [(1, ";")], "file_id long, separator string")
+    sizes = {}
+    for large in (1000, 10_000):
+        joined = join_catalog(lines, catalog, large)
+        assert joined.count() == 4900 + 50 and joined.where("separator = ';'").count() == 4900
+        found = joined.where("file_id = 1").groupBy(F.spark_partition_id()).count().collect()
+        sizes[large] = len(found)
+    assert sizes[1000] == 6 and sizes[10_000] == 1
+
+
+def test_a_small_catalog_is_broadcast_with_one_row_per_file(spark):
+    plan = lines.read_delimited(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Generate" not in plan
 
 
 def test_same_rows_without_broadcast(spark, no_broadcast):

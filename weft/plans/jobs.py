@@ -238,6 +238,40 @@ def resolved_saves(saves: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).withColumn("accepted", F.col("reason") == "ok").drop("_winner")
 
 
+def match_stored_models(requests: DataFrame, saves: DataFrame, at: str) -> DataFrame:
+    """Load requests with the stored model that each finds under its account's model folder.
+
+    A request made at time ``at`` is refused with 'unknown_type' when its declared
+    ``model_type`` is not a model type, 'missing_path' when no accepted save of that
+    account and path was requested by then, and 'type_mismatch' when the stored model
+    is of another type; else its ``status`` is 'ok'. ``save_id`` names the model found,
+    also for refused requests. Accepted saves are unique per account and path, so each
+    request stays one row.
+    """
+    stored = resolved_saves(saves).where(F.col("accepted")).select(
+        "account_id", "path", F.col("save_id").alias("_found"), F.col("model_type").alias("_type"),
+        F.col("requested_at").alias("_saved_at"))
+    joined = requests.join(stored, ["account_id", "path"], "left")
+    present = F.coalesce(F.col("_saved_at") <= F.col(at), F.lit(False))
+    status = (F.when(~F.coalesce(F.col("model_type").isin(*MODEL_TYPES), F.lit(False)), "unknown_type")
+              .when(~present, "missing_path")
+              .when(F.col("_type") != F.col("model_type"), "type_mismatch")
+              .otherwise("ok"))
+    return joined.withColumn("status", status).withColumn("save_id", F.when(present, F.col("_found"))).drop(
+        "_found", "_type", "_saved_at")
+
+
+def stored_model_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Successful and refused loads of every stored model, to find models that nobody uses."""
+    saves = read_table(spark, root, "model_saves")
+    loads = match_stored_models(read_table(spark, root, "model_loads"), saves, "requested_at")
+    used = loads.where(F.col("save_id").isNotNull()).groupBy("save_id").agg(
+        F.count_if(F.col("status") == "ok").alias("n_loads"), F.count_if(F.col("status") != "ok").alias("n_refused"),
+        F.max(F.when(F.col("status") == "ok", F.col("requested_at"))).alias("last_loaded_at"))
+    stored = resolved_saves(saves).where(F.col("accepted")).select("save_id", "account_id", "path", "model_type")
+    return stored.join(used, "save_id", "left").fillna(0, ["n_loads", "n_refused"])
+
+
 def resolve_model_saves(spark: SparkSession, root: str) -> DataFrame:
     """Which model save requests succeed, and why the others do not."""
     saves = read_table(spark, root, "model_saves")

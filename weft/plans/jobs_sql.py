@@ -158,3 +158,14 @@ FROM current
 WHERE coalesce(is_deleted, false) = false
   AND (current_status IN ('waiting', 'running') OR starts_with(current_status, 'running step:'))
 """
+
+STORED_MODEL_USAGE_SQL = f"""
+WITH {RESOLVED_SAVES_CTE}
+SELECT s.save_id, s.account_id, s.path, s.model_type,
+       count(l.load_id) FILTER (l.model_type = s.model_type) AS n_loads,
+       count(l.load_id) FILTER (l.model_type <> s.model_type) AS n_refused,
+       max(l.requested_at) FILTER (l.model_type = s.model_type) AS last_loaded_at
+FROM resolved s LEFT JOIN model_loads l
+  ON l.account_id = s.account_id AND l.path = s.path AND l.requested_at >= s.requested_at
+WHERE s.reason = 'ok' GROUP BY ALL
+"""

@@ -21,6 +21,7 @@ from weft.operators import train as M
 from weft.operators.kmeans_groups import assign_clusters, fit_grouped_kmeans
 from weft.operators.numeric import clean_points, label_and_features, numeric_rows
 from weft.operators.predict import predict
+from weft.operators.rules import association_rules, recommend
 from weft.plans.lines import parsed_lines
 from weft.session import checkpoint_root, fresh_path
 from weft.sources.models import load_model, save_model
@@ -64,6 +65,21 @@ def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
     return basket_itemsets(baskets, 0.01)
 
 
+def _basket_rules(baskets: DataFrame) -> DataFrame:
+    return association_rules(basket_itemsets(baskets, 0.01), baskets.count())
+
+
+def basket_association_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which item tends to come with which others: rules with a confidence of 0.3 or more."""
+    return _basket_rules(parsed_lines(spark, root, kinds=["basket"]).select(F.array_distinct("fields").alias("items")))
+
+
+def recommend_basket_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items that each basket lacks and that the association rules derive from its contents."""
+    baskets = parsed_lines(spark, root, kinds=["basket"]).select("line_id", F.array_distinct("fields").alias("items"))
+    return recommend(baskets, _basket_rules(baskets.select("items")), "line_id")
+
+
 def normalized_items(fields: str = "fields"):
     """Items trimmed of (Unicode) white space and lower-cased, empties dropped, de-duplicated."""
     cleaned = F.transform(F.col(fields), lambda x: F.lower(F.regexp_replace(x, r"(?U)\A\s+|\s+\z", "")))

@@ -26,11 +26,37 @@ from pyspark.sql import functions as F
 
 from weft.functions.text import split_literal
 from weft.session import path_exists
+from weft.sources.wide_text import read_wide_text
 
 FIELDS = "fields"
 
-# Parts that a file's lines are dealt into when the catalog is joined by a shuffle.
-FILE_PARTS = 32
+# Lines from which on a file is joined apart from the others when the catalog is too large to broadcast.
+LARGE_FILE = 10_000_000
+
+
+def broadcast_fits(df: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's broadcast limit."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def join_catalog(lines: DataFrame, catalog: DataFrame, large_file: int = LARGE_FILE) -> DataFrame:
+    """Join lines to the catalog rows of their file (inner, on ``file_id``).
+
+    A catalog within the broadcast limit is broadcast as it is. A larger one is
+    shuffled with the lines, except for files of ``large_file`` lines or more, which
+    would each end in one task: their catalog rows, at most one for so many lines,
+    are broadcast.
+    """
+    if broadcast_fits(catalog):
+        return lines.join(F.broadcast(catalog), "file_id")
+    large = [r.file_id for r in lines.groupBy("file_id").count().where(F.col("count") >= large_file).collect()]
+    if not large:
+        return lines.join(catalog, "file_id")
+    ids = lines.sparkSession.createDataFrame([(i,) for i in large], lines.select("file_id").schema)
+    some = lines.join(F.broadcast(ids), "file_id", "left_semi").join(
+        F.broadcast(catalog.join(F.broadcast(ids), "file_id", "left_semi")), "file_id")
+    return lines.join(F.broadcast(ids), "file_id", "left_anti").join(catalog, "file_id").unionByName(some)
 
 
 def parse_catalog_lines(lines: DataFrame, files: DataFrame, kinds: list[str] | None = None,
@@ -44,21 +70,16 @@ def parse_catalog_lines(lines: DataFrame, files: DataFrame, kinds: list[str] | N
     ``keep`` names extra columns to carry along: ``line``, ``separator``,
     ``kind`` or further columns of ``lines``.
 
-    The catalog side is reduced to the few columns needed, so Spark broadcasts
-    it when its size is under the broadcast threshold. Beyond that the join
-    shuffles by file and part of the file, so that a very large file spreads over
-    ``FILE_PARTS`` tasks and later aggregates per file merge partial results.
+    The catalog side is reduced to the few columns needed; see ``join_catalog``
+    for how it meets the lines.
     """
     cat = files.select("file_id", "separator", "kind")
     if kinds is not None:
         cat = cat.where(F.col("kind").isin(list(kinds)))
     if "kind" not in keep:
         cat = cat.drop("kind")
-    cat = cat.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(FILE_PARTS - 1))))
-    part = F.pmod(F.xxhash64("line_id"), F.lit(FILE_PARTS)).cast("int")
     extra = [c for c in keep if c not in ("line", "separator", "kind")]
-    joined = lines.select("line_id", "file_id", "line_no", "line", *extra, part.alias("_part")
-                          ).join(cat, ["file_id", "_part"])
+    joined = join_catalog(lines.select("line_id", "file_id", "line_no", "line", *extra), cat)
     return joined.select(
         "line_id", "file_id", "line_no",
         split_literal("line", F.col("separator")).alias(FIELDS),
@@ -83,9 +104,8 @@ def read_delimited_text(spark: SparkSession, path: str, separator: str, charset:
     """Read text files at ``path`` as one row of fields per line.
 
     ``charset`` is the encoding of the files. The line-oriented text reader
-    splits large files across tasks; only UTF-16 and UTF-32, whose line breaks
-    are not single bytes, are decoded one whole file per task. A missing path is
-    an error.
+    splits large files across tasks; so does ``wide_text`` for UTF-16 and UTF-32,
+    whose line breaks are not single bytes. A missing path is an error.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"nothing to read at {path}")
@@ -95,13 +115,7 @@ def read_delimited_text(spark: SparkSession, path: str, separator: str, charset:
     elif not name.startswith(("utf-16", "utf-32")):
         text = spark.read.text(path).select(_decoded(F.col("value").cast("binary"), charset).alias("line"))
     else:
-        raw = spark.read.format("binaryFile").load(path)
-        body = _decoded(F.col("content"), charset)
-        # Lines end in \n, \r\n or \r, like the text reader; a final line
-        # break does not start another line.
-        text = raw.where(F.col("length") > 0).select(
-            F.explode(F.split(F.regexp_replace(body, r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n", -1)).alias("line")
-        )
+        text = read_wide_text(spark, path, name)
     return text.select(split_literal("line", separator).alias(FIELDS))
 
 
