@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +17,7 @@ from pyspark.sql import types as T
 from weft.functions.text import in_hash_sample
 from weft.operators import train as M
 from weft.operators.kmeans_groups import assign_clusters, fit_grouped_kmeans
+from weft.operators.logistic_groups import fit_grouped_logistic, predicted_class
 from weft.operators.numeric import clean_points, label_and_features, numeric_rows
 from weft.operators.predict import predict
 from weft.operators.rules import association_rules, recommend
@@ -242,42 +241,19 @@ def holdout_accuracy(spark: SparkSession, root: str, test_fraction: float = 0.2)
 def logistic_multiclass(spark: SparkSession, root: str) -> DataFrame:
     """Three-class logistic regression per labelled file whose labels are 0, 1 and 2.
 
-    All qualifying files are fitted by one distributed L-BFGS run: each
-    file's features occupy their own block of the feature space (the
-    ``Interaction`` of a one-hot file indicator with the feature vector,
-    zero-padded to the widest file). With no intercept and no penalty the
-    loss is a sum of independent per-file losses, so the joint optimum is
-    each file's own model; padded coordinates stay at zero.
+    All qualifying files are fitted together, each with its own coefficients.
     """
-    lines = parsed_lines(spark, root, kinds=["labelled"])
-    nums = label_and_features(numeric_rows(lines, finite=True))
-    per_file = nums.groupBy("file_id").agg(
-        F.count_distinct(F.size("values")).alias("_widths"),
-        F.max(F.size("values")).alias("width"),
-        F.max("label").alias("_hi"),
-        F.count(F.when(~F.col("label").isin(0.0, 1.0, 2.0), 1)).alias("_other"),
-    )
-    qualifying = per_file.where(
-        (F.col("_widths") == 1) & (F.col("_other") == 0) & (F.col("_hi") == 2.0) & (F.col("width") >= 2)
-    )
-    # One row per qualifying file: number them 0.. for the one-hot indicator.
-    files = qualifying.select(
-        "file_id", (F.col("width") - 1).alias("d"),
-        (F.row_number().over(Window.orderBy("file_id")) - 1).cast("double").alias("file_index"),
-    )
-    widest = files.agg(F.max("d")).first()[0]
-    if not widest:
-        return spark.createDataFrame([], "line_id bigint, file_id bigint, label double, prediction double")
-    padded = F.concat("features", F.array_repeat(F.lit(0.0), F.lit(widest) - F.size("features")))
-    rows = nums.join(files, "file_id").select(
-        "line_id", "file_id", "label", "file_index", *[padded[i].alias(f"_x{i}") for i in range(widest)]
-    )
-    rows = VectorAssembler(inputCols=[f"_x{i}" for i in range(widest)], outputCol="_x").transform(rows)
-    rows = OneHotEncoder(inputCols=["file_index"], outputCols=["_file"], dropLast=False).fit(rows).transform(rows)
-    rows = Interaction(inputCols=["_file", "_x"], outputCol="_fv").transform(rows)
-    lr = LogisticRegression(featuresCol="_fv", labelCol="label", family="multinomial", maxIter=100,
-                            regParam=0.0, fitIntercept=False, tol=1e-6)
-    return lr.fit(rows).transform(rows).select("line_id", "file_id", "label", "prediction")
+    checkpoint_root(spark)
+    nums = label_and_features(numeric_rows(parsed_lines(spark, root, kinds=["labelled"]), finite=True))
+    size = F.size("values")
+    files = nums.groupBy("file_id").agg(
+        F.min(size).alias("least"), F.max(size).alias("most"), F.max("label").alias("highest"),
+        F.every(F.col("label").isin(0.0, 1.0, 2.0)).alias("known"),
+    ).where("least = most and most > 1 and known and highest = 2")
+    # Parsed once for all steps.
+    rows = nums.join(files.select("file_id"), "file_id").select("line_id", "file_id", "label", "features").checkpoint()
+    fitted = rows.join(fit_grouped_logistic(rows, classes=3, max_iter=100), "file_id")
+    return fitted.select("line_id", "file_id", "label", predicted_class("features", "weights", 3).alias("prediction"))
 
 
 # Clustering of points files ----------------------------------------------------
@@ -319,19 +295,26 @@ def predict_kmeans(spark: SparkSession, root: str) -> DataFrame:
 
 # Train, save, load and score ------------------------------------------------------
 
-def fit_model(spark: SparkSession, root: str, model_type: str):
-    """Fit a model of any type on the uploaded files, with the parameters of that type's job."""
+def fit_models(spark: SparkSession, root: str, model_types: list[str]) -> dict[str, object]:
+    """Fit one model of each type on the uploaded files, with the parameters of that type's job.
+
+    The shared labelled file is parsed once for all its models, and the fits run side by side.
+    """
+    checkpoint_root(spark)
+    rows = training_rows(spark, root).checkpoint()
     baskets = parsed_lines(spark, root, kinds=["basket"]).select(F.array_distinct("fields").alias("items"))
     trainers = {
-        "kmeans": lambda: M.train_kmeans(training_rows(spark, root), 3, values="features"),
+        "kmeans": lambda: M.train_kmeans(rows, 3, values="features"),
         "fpgrowth": lambda: M.train_fpgrowth(baskets, 0.01),
         "word2vec": lambda: fit_word_vectors(spark, root),
-        "logistic-regression": lambda: M.train_logistic(training_rows(spark, root)),
-        "decision-tree": lambda: M.train_decision_tree(training_rows(spark, root)),
-        "svm": lambda: M.train_svm(training_rows(spark, root)),
-        "naive-bayes": lambda: M.train_naive_bayes(training_rows(spark, root)),
+        "logistic-regression": lambda: M.train_logistic(rows),
+        "decision-tree": lambda: M.train_decision_tree(rows),
+        "svm": lambda: M.train_svm(rows),
+        "naive-bayes": lambda: M.train_naive_bayes(rows),
     }
-    return trainers[model_type]()
+    with ThreadPoolExecutor(max_workers=len(trainers)) as pool:
+        fits = {t: pool.submit(trainers[t]) for t in model_types}
+        return {t: fit.result() for t, fit in fits.items()}
 
 
 def fit_and_save_logistic(spark: SparkSession, root: str, model_path: str):
