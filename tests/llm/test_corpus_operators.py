@@ -151,6 +151,22 @@ def test_main_text_in_elements_that_look_like_something_else(wrapper, inner):
     assert main_text(page) == " ".join((prose * 2).split())
 
 
+PROSE = "Some sentences of an article, long enough to be one. " * 5
+
+
+@pytest.mark.parametrize("page,want", [
+    (f'<article><p>{PROSE}</p><h2 id="side-effects">Side effects</h2><p>None.</p><section id="related-work"><p>Much.</p></section>'
+     '<div id="related-posts"><p>Next story</p></div><div id="comments">Nice!</div></article>', f"{PROSE}Side effects None. Much."),
+    (f'<article class="flex hidden md:block"><p>{PROSE}</p><div title="a hidden gem">Gem.</div><div hidden>Gone.</div>'
+     '<p style="color: red; display: none">Gone.</p><p aria-hidden="true">Gone.</article>', f"{PROSE}Gem."),
+    (f'<div class="page"><h1>Title</h1><p class="lead">Lead.</p><div class="body"><p>{PROSE}</p><p>{PROSE}</p></div>'
+     '<p><a href="x">More stories</a></p></div>', f"Title Lead. {PROSE}{PROSE}"),
+    (f'<div><h1>Title</h1><article>{f"<p>{PROSE}</p>" * 4}</article><p>Read next</p></div>', f"Title {PROSE * 4}"),
+], ids=["ids", "hidden", "no-article", "title-outside"])
+def test_main_text_keeps_all_of_the_article(page, want):
+    assert main_text(f"<body><nav><a href=x>Home</a></nav>{page}<footer>(c)</footer></body>") == " ".join(want.split())
+
+
 def test_leaks_are_found_exact_and_reworded(spark):
     item = words(7, 30)
     changed = [w if i % 8 else "other" for i, w in enumerate(item)]

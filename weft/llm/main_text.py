@@ -31,16 +31,34 @@ ARTICLE = ("article", "main")
 # Without an article element, a marked element with this share of the page's unlinked text wraps the article.
 WRAPPER_SHARE = 0.75
 # Words in class, id or role that mark an element as something beside the article.
-ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|"
+_ASIDE_WORD = (
+    r"(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|"
     r"notices?|alert|popup|modal|newsletter|subscribe|sidebar|side|aside|menu|nav|navbar|navigation|breadcrumbs?|pagination|"
     r"toolbar|masthead|site-header|page-header|header|footer|complementary|contentinfo|search|login|"
-    r"comments?|commentlist|disqus|replies|respond|share|sharing|social|related|recommended)(?:$|[\s_-])", re.I)
-MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+    r"comments?|commentlist|disqus|replies|respond|share|sharing|social|related|recommended)")
+ASIDE = re.compile(rf"(?:^|[\s_-]){_ASIDE_WORD}(?:$|[\s_-])", re.I)
+# An id is often made from a heading ("side-effects"), so all of its words must say so.
+ASIDE_ID = re.compile(
+    rf"(?:(?:{_ASIDE_WORD}|site|page|top|bottom|left|right|main|section|area|box|block|wrapper|container|list|links|bar|"
+    r"widget|form|posts|articles|stories|\d+)(?:[\s_-]+|$))+", re.I)
+HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
+ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+>|[^>]*(?:>|\Z))""", re.S)
 
 
+def _marked(name: str, attributes: dict[str, str]) -> bool:
+    """Whether an element's class, role or id says that it is something beside the article."""
+    if ASIDE.search(f"{attributes.get('class', '')} {attributes.get('role', '')}"):
+        return True
+    own = attributes.get("id", "")
+    return name not in HEADING and bool(ASIDE.search(own) and ASIDE_ID.fullmatch(own))
+
+
+def _hidden(attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "").replace(" ", "").lower()
+    return "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true" or "display:none" in style
+
+
 class _Node:
     __slots__ = ("name", "parent", "first", "last", "chars", "links", "tags", "link_tags", "total", "density",
                  "aside", "plain", "heads")
@@ -115,11 +133,11 @@ def _parse(html: str) -> tuple[list[_Node], list[str]]:
                 if stack[i][0] not in INLINE:
                     break
             node = stack[-1][1]
-        marks = " ".join(m.strip("\"'") for m in MARK.findall(match[3])) if "=" in match[3] else ""
+        attributes = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(match[3])} if match[3].strip(" />") else {}
         own_header = name == "header" and not any(s[0] in ("article", "main") for s in stack)
-        marked = bool(marks and ASIDE.search(marks))
+        marked = bool(attributes) and _marked(name, attributes)
         aside = name == "form" or marked and name not in ARTICLE
-        if dropped or name in DROPPED or own_header or HIDDEN.search(match[3]):
+        if dropped or name in DROPPED or own_header or attributes and _hidden(attributes):
             stack.append((name, None))
             dropped += 1
         elif name in INLINE and not aside:
@@ -184,10 +202,11 @@ def _densities(nodes: list[_Node]) -> None:
 def main_text(html: str | None) -> str:
     """The article of a page as one line of text; empty if the page has none.
 
-    The subtree with the largest density sum is taken whole, or the article
-    element around it. Elements beside it on the way to the body belong to the
-    text as well if they are blocks of prose at least as dense as the thinnest
-    element on that way and hold no more links than text.
+    The subtree with the largest density sum is taken whole, or the article element
+    around it. Blocks beside it on the way to the body belong to the text as well if
+    they hold no more links than text and are the title; on pages without an article
+    element also if they are at least as dense as the thinnest element on that way, or
+    are headings and paragraphs that come before the rest.
     """
     if not html:
         return ""
@@ -200,13 +219,18 @@ def main_text(html: str | None) -> str:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     around = [n for n in path if n.name == "article"] or [n for n in path if n.name == "main"]
-    if around:
-        chosen = [around[-1]]
-    else:
-        least = min(n.density for n in path)
-        beside = [n for n in nodes if n.parent in path[1:] and n not in path
-                  and n.density >= least and n.chars and 2 * n.links <= n.chars]
-        chosen = sorted([best, *beside], key=lambda n: n.first)
+    top = around[-1] if around else best
+    path = path[path.index(top):]
+    least = min(n.density for n in path)
+
+    def belongs(node: _Node) -> bool:
+        before = node.last <= top.first
+        if around:
+            return before and node.name == "h1"
+        return node.density >= least or before and (node.name == "p" or node.name in HEADING)
+
+    beside = [n for n in nodes if n.parent in path[1:] and n not in path and n.chars and 2 * n.links <= n.chars and belongs(n)]
+    chosen = sorted([top, *beside], key=lambda n: n.first)
     return " ".join(" ".join("".join(parts[n.first:n.last]) for n in chosen).split())
 
 
