@@ -35,7 +35,7 @@ _IN_WORD[[9, 32]] = False
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _CHECK_BITS = 16
 _MOST_BITS = 1 << 29
-_BATCH_BYTES = 1 << 24
+_BATCH_BYTES = 1 << 23
 
 
 class WordRuns:
