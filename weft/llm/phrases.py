@@ -36,6 +36,7 @@ _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _CHECK_BITS = 16
 _MOST_BITS = 1 << 29
 _BATCH_BYTES = 1 << 23
+_RANKED_PARTS = 256
 
 
 class WordRuns:
@@ -248,8 +249,12 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int
     around = (runs.where("size > 2").withColumn("inner", F.explode(inner)).where(F.col("inner").isNotNull() & (F.col("inner") != F.col("phrase")))
               .groupBy("lang", F.col("inner").alias("phrase")).agg(F.max("f").alias("around")))
     kept = (scored.join(around, ["lang", "phrase"], "left")
-            .where(100 * F.coalesce("around", F.lit(0)) < covered * F.col("a"))
-            .join(runs.where("size = 0").select("lang", F.col("f").alias("n")), "lang"))
-    best = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
-    return (kept.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
-            .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+            .where(100 * F.coalesce("around", F.lit(0)) < covered * F.col("a")))
+    # A language's phrases are ranked in parts first, so that only the best of each part meet in one task.
+    order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
+    part_of = F.pmod(F.xxhash64("phrase"), F.lit(_RANKED_PARTS))
+    ranked = kept.withColumn("part", part_of)
+    for groups in (["lang", "part"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order))).where(F.col("rank") <= top)
+    return (ranked.join(runs.where("size = 0").select("lang", F.col("f").alias("n")), "lang")
+            .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"))
