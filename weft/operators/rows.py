@@ -80,7 +80,7 @@ def convert(df: DataFrame, method: str, fields: str = FIELDS, output: str | None
     first, so already converted rows convert again by the same rule.
     """
     if method not in CONVERSION_METHODS:
-        raise ValueError(f"Invalid method: {method!r}")
+        raise ValueError(f"rows are converted by one of {', '.join(CONVERSION_METHODS)}, not by {method!r}")
     if method == "no":
         return df
     out = output or fields
