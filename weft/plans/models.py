@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weft.functions.text import in_hash_sample
+from weft.functions.text import hash_fraction_key, in_hash_sample
 from weft.operators import train as M
+from weft.operators.bayes_groups import cross_validate
 from weft.operators.kmeans_groups import assign_clusters, fit_grouped_kmeans
 from weft.operators.logistic_groups import fit_grouped_logistic, predicted_class
-from weft.operators.numeric import clean_points, label_and_features, numeric_rows
+from weft.operators.numeric import clean_points, label_and_features, numeric_rows, rows_of_modal_width
 from weft.operators.predict import predict
 from weft.operators.rules import association_rules, recommend
 from weft.plans.lines import parsed_lines
 from weft.session import checkpoint_root, fresh_path
 from weft.sources.models import load_model, save_model
-from weft.sources.tables import read_table
+from weft.sources.tables import read_table, stored
 from weft.sources.delimited import parse_catalog_lines
 
 SHARED_FILE = 1
@@ -256,6 +257,17 @@ def logistic_multiclass(spark: SparkSession, root: str) -> DataFrame:
     return fitted.select("line_id", "file_id", "label", predicted_class("features", "weights", 3).alias("prediction"))
 
 
+def tune_naive_bayes(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    """Smoothing of naive Bayes for every labelled file, chosen by cross-validation.
+
+    Rows are dealt to folds by a hash of their id, so the choice is repeatable.
+    """
+    nums = numeric_rows(parsed_lines(spark, root, kinds=["labelled"]), finite=True, non_negative=True, min_fields=2)
+    rows = label_and_features(rows_of_modal_width(nums, "values")).select(
+        "file_id", (hash_fraction_key("line_id", 666) % folds).cast("int").alias("fold"), "label", "features")
+    return cross_validate(stored(rows, "labelled-rows"), (0.1, 1.0, 10.0), folds)
+
+
 # Clustering of points files ----------------------------------------------------
 
 def _clean_points(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weft.session import fresh_path
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
@@ -45,3 +47,13 @@ def upsert_versioned(spark: SparkSession, path: str, updates: DataFrame, merge)
     target = f"{path}/v={(versions[-1] + 1) if versions else 1}"
     merge(current, updates).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and read it back.
+
+    This cuts its lineage and gives Spark its true size for later joins.
+    """
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
