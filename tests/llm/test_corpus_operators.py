@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from weft.llm import neighbours, queries
+from weft.llm.cells import near_cells
 from weft.llm.decontamination import common_subsequence, find_leaks
 from weft.llm.language_id import fit_languages
 from weft.llm.main_text import extract_main_text, main_text
@@ -265,6 +266,37 @@ def test_queries_are_searched_in_blocks(spark, monkeypatch):
     assert sizes.value == 0 and len(whole) == 4000
 
 
+def test_queries_visit_few_of_many_shards(spark):
+    draw = np.random.default_rng(7)
+    groups = draw.normal(size=(40, 16)) * 4
+    vectors = groups[draw.integers(0, 40, 6000)] + draw.normal(size=(6000, 16))
+    vectors[:2000] = groups[0] + draw.normal(size=(2000, 16))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    nodes = rows.selectExpr("vec_id node", "embedding vector")
+    dealt, visits = near_cells(nodes, nodes.where("node % 20 = 0").withColumnRenamed("node", "query"), 20, 200)
+    sizes = [r["count"] for r in dealt.groupBy("shard").count().collect()]
+    assert sum(sizes) == 6000 and len(sizes) >= 30 and max(sizes) <= 300
+    assert visits.count() <= 300 * len(sizes) / 3 and visits.select("query").distinct().count() == 300
+    found = collections.defaultdict(list)
+    for r in nearest_neighbours(rows, lambda i: i % 20 == 0, shard_nodes=200).collect():
+        found[r.query_id].append(r.vec_id)
+    hits = 0
+    for query in range(0, 6000, 20):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(found[query]))
+    assert hits >= 0.95 * 6000
+
+
+def test_alike_vectors_are_dealt_into_shards_that_are_all_searched(spark):
+    near = np.ones((900, 4))
+    near[:, 0] += np.arange(900) * 1e-15
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(near)], "node long, vector array<double>").dropDuplicates(["vector"])
+    dealt, visits = near_cells(nodes, nodes.where("node < 9").withColumnRenamed("node", "query"), 5, 50)
+    assert dealt.count() == nodes.count() and dealt.groupBy("shard").count().agg(F.max("count")).first()[0] <= 100
+    assert near_cells(nodes.limit(0), nodes.limit(0).withColumnRenamed("node", "query"), 5, 50)[1].count() == 0
+
+
 def test_languages_of_unknown_texts(spark):
     model = fit_languages(spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), ("x", None)], "text string, lang string"))
     rows = model.predict(spark.createDataFrame([("and the",), ("und die",), (None,), ("12 !",), ("",)], "text string")).collect()

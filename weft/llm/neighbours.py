@@ -1,17 +1,17 @@
 """Approximate nearest neighbours by inner product, on a graph built by NN-descent.
 
-Equal vectors are one node. Nodes are dealt into shards of a fixed size, and every
+Equal vectors are one node. Near nodes share a shard of bounded size, and every
 shard gets a graph linking each node to its closest ones: starting from neighbours
 along random directions, joins of the graph with itself propose the neighbours of
-neighbours, of which each node keeps the best, until few change. A query walks
-each shard's graph greedily from a few spread nodes, always going on from the best
-nodes found, and the shards' results are merged. Queries are dealt into blocks of a
-fixed size, so a task holds one shard and one block.
+neighbours, of which each node keeps the best, until few change. A query goes to the
+shards that can hold its nearest vectors and walks their graphs greedily from a few
+spread nodes, always going on from the best nodes found; the results are merged. The
+queries of a shard are dealt into blocks of a fixed size, so a task holds one shard
+and one block.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -19,17 +19,13 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from weft.llm.cells import in_blocks, matrix, near_cells
 from weft.llm.components import stored
 
 SHARD_NODES = 1 << 12
 # Queries that one task searches a shard for, about.
 BLOCK_QUERIES = 1 << 15
-_EDGES = "shard int, a int, b int, fresh boolean"
-
-
-def _matrix(column: pa.ChunkedArray, kind: type = np.float32) -> np.ndarray:
-    values = column.combine_chunks()
-    return values.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(column), -1)
+_EDGES = "shard long, a int, b int, fresh boolean"
 
 
 def _level(vectors: np.ndarray) -> np.ndarray:
@@ -39,7 +35,7 @@ def _level(vectors: np.ndarray) -> np.ndarray:
 
 
 def _edges(shard: int, a: np.ndarray, b: np.ndarray, fresh: np.ndarray) -> pa.Table:
-    return pa.table([pa.array(np.full(len(a), shard), pa.int32()), pa.array(a, pa.int32()), pa.array(b, pa.int32()),
+    return pa.table([pa.array(np.full(len(a), shard), pa.int64()), pa.array(a, pa.int32()), pa.array(b, pa.int32()),
                      pa.array(fresh, pa.bool_())], ["shard", "a", "b", "fresh"])
 
 
@@ -59,7 +55,7 @@ def _best(a: np.ndarray, b: np.ndarray, known: np.ndarray, vectors: np.ndarray,
 
 def _first_graph(links: int, directions: int = 3, block: int = 64):
     def build(key: tuple, nodes: pa.Table) -> pa.Table:
-        vectors = _level(_matrix(nodes["vector"]))[np.argsort(nodes["i"].to_numpy())]
+        vectors = _level(matrix(nodes["vector"]))[np.argsort(nodes["i"].to_numpy())]
         draws = np.random.default_rng(2)
         left, right = [], []
         for direction in draws.normal(size=(directions, vectors.shape[1])):
@@ -78,7 +74,7 @@ def _first_graph(links: int, directions: int = 3, block: int = 64):
 
 def _better_graph(links: int):
     def improve(key: tuple, pairs: pa.Table, nodes: pa.Table) -> pa.Table:
-        vectors = _level(_matrix(nodes["vector"]))[np.argsort(nodes["i"].to_numpy())]
+        vectors = _level(matrix(nodes["vector"]))[np.argsort(nodes["i"].to_numpy())]
         a, b, known = (pairs[c].to_numpy() for c in ("a", "b", "known"))
         return _edges(key[0].as_py(), *_best(a, b, known, vectors, links))
 
@@ -151,13 +147,13 @@ def _search_shard(found: int, beam: int):
             return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())],
                             ["asked", "node", "score"])
         order = np.argsort(nodes["i"].to_numpy())
-        exact, number = _matrix(nodes["vector"], np.float64)[order], nodes["node"].to_numpy()[order]
+        exact, number = matrix(nodes["vector"], np.float64)[order], nodes["node"].to_numpy()[order]
         vectors = exact.astype(np.float32)
         links = nodes["links"].combine_chunks().take(pa.array(order))
         count = pa.compute.fill_null(pa.compute.list_value_length(links), 0).to_numpy()
         adjacent = np.tile(np.arange(len(order))[:, None], (1, max(count.max(), 1)))
         adjacent[np.arange(adjacent.shape[1]) < count[:, None]] = links.flatten().to_numpy()
-        asked, wanted = queries["asked"].to_numpy(), _matrix(queries["vector"], np.float64)
+        asked, wanted = queries["asked"].to_numpy(), matrix(queries["vector"], np.float64)
         out = []
         for i in range(0, len(asked), 256):
             some = wanted[i:i + 256]
@@ -170,8 +166,8 @@ def _search_shard(found: int, beam: int):
 
 
 def nearest_neighbours(rows: DataFrame, is_query: Callable[[Column], Column], id_col: str = "vec_id", vector_col: str = "embedding",
-                       k: int = 20, links: int = 16, beam: int = 200,
-                       block_queries: int = BLOCK_QUERIES) -> DataFrame:
+                       k: int = 20, links: int = 16, beam: int = 200, block_queries: int = BLOCK_QUERIES,
+                       shard_nodes: int = SHARD_NODES) -> DataFrame:
     """The ``k`` rows with the largest inner product found for each query, itself excepted.
 
     ``is_query`` turns the id column into a condition that picks the queries among the
@@ -194,21 +190,18 @@ def nearest_neighbours(rows: DataFrame, is_query: Callable[[Column], Column], id
     members = stored(clean.distinct().withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= k + 1)
                      .withColumn("node", F.first("id").over(same)), "members")
     found = members.where("nth = 1").select("node", "vector")
-    shards = max(1, math.ceil(found.count() / SHARD_NODES))
+    queries = clean.where(is_query(F.col("id"))).distinct().join(found, "vector")
+    asked = stored(queries.select(F.col("node").alias("asked"), "vector").distinct()
+                   .withColumn("query", F.xxhash64("asked", "vector")), "queries")
+    dealt, visits = near_cells(found, asked.select("query", "vector"), k + 1, shard_nodes)
     number = F.row_number().over(Window.partitionBy("shard").orderBy("node", "vector")) - 1
-    nodes = stored(found.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
-                   .withColumn("i", number), "nodes")
+    nodes = stored(dealt.withColumn("i", number), "nodes")
     graph = neighbour_graph(nodes, links)
     linked = nodes.join(graph.groupBy("shard", F.col("a").alias("i")).agg(F.collect_list("b").alias("links")),
                         ["shard", "i"], "left")
 
-    queries = clean.where(is_query(F.col("id"))).distinct().join(nodes.select("node", "vector"), "vector")
-    asked = stored(queries.select(F.col("node").alias("asked"), "vector").distinct(), "queries")
-    blocks = max(1, math.ceil(asked.count() / block_queries))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("vector"), F.lit(blocks)).cast("int")).withColumn("shard", every(shards))
-    near = (linked.withColumn("block", every(blocks)).groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-            .applyInArrow(_search_shard(k + 1, beam), "asked long, node long, score double"))
+    near = in_blocks(visits.join(asked, "query"), "shard", "query", linked, block_queries, _search_shard(k + 1, beam),
+                     "asked long, node long, score double")
 
     def top(df: DataFrame, by: str, n: int) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(by).orderBy(F.desc("score"), "id"))
