@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from weft.llm import neighbours, queries
+from weft.llm import decontamination, neighbours, queries
 from weft.llm.cells import near_cells
 from weft.llm.decontamination import common_subsequence, find_leaks
 from weft.llm.language_id import fit_languages
@@ -204,6 +204,26 @@ def test_leaks_of_long_and_short_items(spark):
     assert found[1, 1] == (1000, 1000) and found[4, 2] == (4, 4)
 
 
+def test_texts_are_read_as_often_for_many_blocks_of_items_as_for_one(spark, monkeypatch):
+    items = [words(100 + i, 20) for i in range(30)]
+    docs = [(i, " ".join(words(200 + i, 70) + items[i] + words(300 + i, 70))) for i in range(30)] + [(99, " ".join(words(400, 300)))]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    texts = spark.createDataFrame(docs, "doc_id long, text string").mapInArrow(counted, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {}
+    for size in (256, 8):
+        monkeypatch.setattr(decontamination, "BLOCK_ITEMS", size)
+        before = read.value
+        found[size] = {(r.doc_id, r.item_id) for r in find_leaks(texts, benchmark).collect()}, read.value - before
+    assert found[8] == found[256] == ({(i, i) for i in range(30)}, 2 * len(docs))
+
+
 def test_common_subsequence_equals_the_table_method():
     draw = np.random.default_rng(1)
     for _ in range(30):

@@ -18,8 +18,10 @@ Items longer than a passage are cut into parts of at most that size. Each part i
 searched alone, and what the parts have in common with a document is added up. Items
 too short to be told from chance when reworded must be there word for word.
 
-The benchmark is taken in blocks of ``BLOCK_ITEMS`` parts, so what the tasks are
-sent has a fixed size. Everything else is computed over all documents.
+The benchmark is searched in blocks of ``BLOCK_ITEMS`` parts, each with a latent space
+of its own. Documents are read once for the word frequencies and once for the passages
+of up to ``SCAN_BLOCKS`` blocks, so what the tasks are sent has a fixed size.
+Everything else is computed over all documents.
 """
 
 from __future__ import annotations
@@ -36,8 +38,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from weft.llm.components import stored
 from weft.llm.words import IS_LETTER, hash_spans, ragged, small_batches, split_words, text_bytes, window_hashes
+from weft.session import fresh_path
 
 BLOCK_ITEMS = 256
+SCAN_BLOCKS = 32
 STEP = 32
 # Passages are two steps long; one more step on either side is kept for the final check.
 WIDTH = 2 * STEP
@@ -211,19 +215,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                         ).where("id is not null and text is not null")
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("text")
                              ).where("item is not null and text is not null").distinct()
-    # Blocks come to the driver one after the other.
-    found, block, short = [texts.sparkSession.createDataFrame([], _FOUND)], [], []
+    # Items come to the driver a few at a time.
+    found, parts, short = [texts.sparkSession.createDataFrame([], _FOUND)], [], []
     for entry, (item_id, text) in enumerate(items.orderBy("item", "text").toLocalIterator()):
         for part in _read_parts(entry, item_id, text):
-            (block if part.n_words >= MIN_WORDS else short).append(part)
-            if len(block) == BLOCK_ITEMS:
-                found.append(_leaks_of_block(texts, block, cosine, share, sure_share, rank))
-                block = []
+            (parts if part.n_words >= MIN_WORDS else short).append(part)
+            if len(parts) == BLOCK_ITEMS * SCAN_BLOCKS:
+                found += _leaks_of_parts(texts, parts, cosine, share, sure_share, rank)
+                parts = []
             if len(short) == BLOCK_ITEMS * WIDTH:
                 found.append(_word_for_word(texts, short))
                 short = []
-    if block:
-        found.append(_leaks_of_block(texts, block, cosine, share, sure_share, rank))
+    if parts:
+        found += _leaks_of_parts(texts, parts, cosine, share, sure_share, rank)
     if short:
         found.append(_word_for_word(texts, short))
     parts = reduce(DataFrame.union, found).groupBy("id", "item", "entry", "part").agg(
@@ -273,66 +277,101 @@ def _word_for_word(texts: DataFrame, items: list[_Part]) -> DataFrame:
     return texts.mapInArrow(search, _FOUND)
 
 
-def _leaks_of_block(texts: DataFrame, items: list[_Part], cosine: float, share: float, sure_share: float,
-                    rank: int) -> DataFrame:
-    vocabulary = _Vocabulary(np.concatenate([i.words for i in items]))
-    size = len(vocabulary.words)
-    item_row = np.repeat(np.arange(len(items)), [len(i.words) for i in items])
-    item_place = vocabulary.places(np.concatenate([i.words for i in items]))
-    pairs, triples = (_Runs(item_place, item_row, size, width) for width in (2, 3))
+class _Block:
+    """Parts that are searched together, and the runs of words that they hold."""
+
+    def __init__(self, items: list[_Part]):
+        self.items = items
+        self.vocabulary = _Vocabulary(np.concatenate([i.words for i in items]))
+        self.size = len(self.vocabulary.words)
+        self.row = np.repeat(np.arange(len(items)), [len(i.words) for i in items])
+        self.place = self.vocabulary.places(np.concatenate([i.words for i in items]))
+        self.pairs, self.triples = (_Runs(self.place, self.row, self.size, width) for width in (2, 3))
+
+
+def _leaks_of_parts(texts: DataFrame, parts: list[_Part], cosine: float, share: float, sure_share: float,
+                    rank: int) -> list[DataFrame]:
+    blocks = [_Block(parts[i:i + BLOCK_ITEMS]) for i in range(0, len(parts), BLOCK_ITEMS)]
+    weights = _inverse_frequencies(texts, blocks)
+    near = _near_passages(texts, blocks, weights, cosine)
+    return [_leaks_of_block(near.where(F.col("block") == i).drop("block"), block, idf, cosine, share, sure_share, rank)
+            for i, (block, idf) in enumerate(zip(blocks, weights))]
+
+
+def _inverse_frequencies(texts: DataFrame, blocks: list[_Block]) -> list[np.ndarray]:
+    """Weights of the words of each block, from one pass over all texts."""
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Stretches of one step that hold each word of the vocabulary outside items; last, how many there are."""
-        total = np.zeros(size + 1, np.int64)
+        """Stretches of one step that hold each word of a block outside items; last, how many there are."""
+        totals = [np.zeros(block.size + 1, np.int64) for block in blocks]
         for batch in small_batches(batches, "text"):
             words, first = _words(batch.column("text"))
-            place = vocabulary.places(words)
             own = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
             stretch = np.cumsum(own % STEP == 0)
-            known = place >= 0
-            copied = pairs.find(place)[0]
-            known[copied] = known[copied + 1] = False
-            once = np.unique(stretch[known] * size + place[known])
-            total[:-1] += np.bincount(once % size, minlength=size)
-            total[-1] += stretch[-1] if len(stretch) else 0
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["word", "n"])
-
-    held = np.zeros(size + 1)
-    for word, n in texts.mapInArrow(frequencies, "word long, n long").groupBy("word").agg(F.sum("n")).collect():
-        held[word] = n
-    idf = np.maximum(np.log((held[-1] + STOP_SHARE ** -2) * STOP_SHARE / (held[:-1] + 1)), 0)
-    weight = idf ** 2
+            for block, total in zip(blocks, totals):
+                place = block.vocabulary.places(words)
+                known = place >= 0
+                copied = block.pairs.find(place)[0]
+                known[copied] = known[copied + 1] = False
+                once = np.unique(stretch[known] * block.size + place[known])
+                total[:-1] += np.bincount(once % block.size, minlength=block.size)
+                total[-1] += stretch[-1] if len(stretch) else 0
+        for number, total in enumerate(totals):
+            some = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), number, np.int32)), pa.array(some), pa.array(total[some])],
+                                             ["block", "word", "n"])
+
+    held = [np.zeros(block.size + 1) for block in blocks]
+    counts = texts.mapInArrow(frequencies, "block int, word long, n long").groupBy("block", "word").agg(F.sum("n"))
+    for number, word, n in counts.collect():
+        held[number][word] = n
+    return [np.maximum(np.log((h[-1] + STOP_SHARE ** -2) * STOP_SHARE / (h[:-1] + 1)), 0) for h in held]
+
+
+def _near_passages(texts: DataFrame, blocks: list[_Block], weights: list[np.ndarray], cosine: float) -> DataFrame:
+    """Passages that can reach the cosine with an item of a block, as word hashes with a margin around them.
+
+    One pass over all texts finds those of every block; they are stored apart by block.
+    """
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Passages that can reach the cosine, as word hashes with a margin around them."""
         for batch in small_batches(batches, "text"):
             words, first = _words(batch.column("text"))
-            place = vocabulary.places(words)
-            inside = np.append(0, np.cumsum(np.where(place >= 0, weight[place], 0)))
-            outside = np.append(0, np.cumsum(place < 0)) * max(weight.max(), 1e-9)
-            runs = np.zeros(len(words) + 1, np.int64)
-            runs[triples.find(place)[0] + 1] = 1
-            runs = np.cumsum(runs)
             length = np.diff(first)
             count = np.maximum(-(-length // STEP) - 1, (length > 0).astype(np.int64))
-            row = np.repeat(np.arange(len(length)), count)
-            start = first[row] + STEP * ragged(np.zeros(len(count), np.int64), count)
-            end = np.minimum(start + WIDTH, first[row + 1])
-            own = inside[end] - inside[start]
-            norm = own + outside[end] - outside[start]
-            shared = runs[np.maximum(end - 2, start)] - runs[start]
-            near = np.flatnonzero((own >= cosine ** 2 * norm) & (own > 0) | (shared >= SHARED_RUNS))
-            row, start, end = row[near], start[near], end[near]
-            low, high = np.maximum(start - STEP, first[row]), np.minimum(end + STEP, first[row + 1])
-            offsets = pa.array(np.append(0, np.cumsum(high - low)), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row)), pa.array(np.sqrt(np.maximum(norm[near], 1e-18))), pa.array(start - low),
-                 pa.array(end - low), pa.ListArray.from_arrays(offsets, pa.array(words[ragged(low, high - low)].view(np.int64)))],
-                ["id", "norm", "low", "high", "words"])
-
-    near = stored(texts.mapInArrow(passages, "id long, norm double, low long, high long, words array<long>"), "passages")
-    asked = _Rows(item_place, item_row, len(items), idf)
+            rows = np.repeat(np.arange(len(length)), count)
+            starts = first[rows] + STEP * ragged(np.zeros(len(count), np.int64), count)
+            ends = np.minimum(starts + WIDTH, first[rows + 1])
+            for number, (block, idf) in enumerate(zip(blocks, weights)):
+                place, weight = block.vocabulary.places(words), idf ** 2
+                inside = np.append(0, np.cumsum(np.where(place >= 0, weight[place], 0)))
+                outside = np.append(0, np.cumsum(place < 0)) * max(weight.max(), 1e-9)
+                runs = np.zeros(len(words) + 1, np.int64)
+                runs[block.triples.find(place)[0] + 1] = 1
+                runs = np.cumsum(runs)
+                own = inside[ends] - inside[starts]
+                norm = own + outside[ends] - outside[starts]
+                shared = runs[np.maximum(ends - 2, starts)] - runs[starts]
+                near = np.flatnonzero((own >= cosine ** 2 * norm) & (own > 0) | (shared >= SHARED_RUNS))
+                row, start, end = rows[near], starts[near], ends[near]
+                low, high = np.maximum(start - STEP, first[row]), np.minimum(end + STEP, first[row + 1])
+                offsets = pa.array(np.append(0, np.cumsum(high - low)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(row)), pa.array(np.sqrt(np.maximum(norm[near], 1e-18))), pa.array(start - low),
+                     pa.array(end - low), pa.ListArray.from_arrays(offsets, pa.array(words[ragged(low, high - low)].view(np.int64))),
+                     pa.array(np.full(len(near), number, np.int32))],
+                    ["id", "norm", "low", "high", "words", "block"])
+
+    found = texts.mapInArrow(passages, "id long, norm double, low long, high long, words array<long>, block int")
+    path = fresh_path(texts.sparkSession, "passages")
+    found.write.partitionBy("block").parquet(path)
+    return texts.sparkSession.read.schema(found.schema).parquet(path)
+
+
+def _leaks_of_block(near: DataFrame, block: _Block, idf: np.ndarray, cosine: float, share: float, sure_share: float,
+                    rank: int) -> DataFrame:
+    items, vocabulary, triples, size = block.items, block.vocabulary, block.triples, block.size
+    asked = _Rows(block.place, block.row, len(items), idf)
     asked.divide(asked.norms())
 
     def vectors(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, _Rows]]:
