@@ -30,6 +30,7 @@ from weft.llm.words import hash_spans, ragged, split_words, text_bytes, window_h
 
 GROUP_BYTES = 8 << 20
 SLOT_VALUES = 4 << 20
+RANGE_VALUES = 1 << 18
 
 _OFFER = "part long, slot long, size long, gaps binary, asked binary, many binary"
 _ANSWER = "part long, slot long, repeated binary"
@@ -85,22 +86,43 @@ def _table(rows: list[tuple], types: list[pa.DataType], schema: str) -> pa.Table
     return pa.table([pa.array(c, t) for c, t in zip(columns, types)], [f.split()[0] for f in schema.split(", ")])
 
 
+def _twice(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    order = np.argsort(values)
+    ranked = values[order]
+    same = ranked[1:] == ranked[:-1]
+    found = np.zeros(len(values), bool)
+    found[order[1:][same]] = True
+    found[order[:-1][same]] = True
+    return found
+
+
 def _answer(offers: pa.Table) -> pa.Table:
-    """For each group, which hashes it asked about occur twice among the offers of all groups."""
+    """For each group, which hashes it asked about occur twice among the offers of all groups.
+
+    The hashes are compared by ranges of about ``RANGE_VALUES``, so that only the offers themselves take much memory.
+    """
     flags = lambda name, i, n: np.unpackbits(np.frombuffer(offers[name][i].as_buffer(), np.uint8), count=n).astype(bool)
     sizes = offers["size"].to_pylist()
-    values, asked, many = [], [], []
-    for i, n in enumerate(sizes):
+    ends = np.cumsum(sizes)
+    values, found = np.empty(ends[-1], np.uint64), np.empty(ends[-1], bool)
+    for i, (n, end) in enumerate(zip(sizes, ends)):
         planes = np.frombuffer(offers["gaps"][i].as_buffer(), np.uint8).reshape(8, n)
-        values.append(np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64))
-        asked.append(flags("asked", i, n))
-        many.append(flags("many", i, n))
-    _, place, count = np.unique(np.concatenate(values), return_inverse=True, return_counts=True)
-    twice = count > 1
-    twice[place[np.concatenate(many)]] = True
-    found, ends = twice[place], np.cumsum(sizes)
-    rows = [(part, slot, np.packbits(found[end - n:end][ask]).tobytes()) for part, slot, n, end, ask in
-            zip(offers["part"].to_pylist(), offers["slot"].to_pylist(), sizes, ends.tolist(), asked) if ask.any()]
+        np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), out=values[end - n:end])
+        found[end - n:end] = flags("many", i, n)
+    starts = ends - sizes
+    low, high = int(values[starts].min()), int(values[ends - 1].max())
+    ranges = math.ceil(len(values) / RANGE_VALUES)
+    cuts = np.array([low + (high - low) * k // ranges for k in range(1, ranges)], np.uint64)
+    bounds = np.array([[a, *(a + np.searchsorted(values[a:b], cuts)), b] for a, b in zip(starts, ends)])
+    for first, last in zip(bounds.T, bounds.T[1:]):
+        at = ragged(first, last - first)
+        found[at] |= _twice(values[at])
+    rows = []
+    for i, (part, slot, n, end) in enumerate(zip(offers["part"].to_pylist(), offers["slot"].to_pylist(), sizes, ends)):
+        asked = flags("asked", i, n)
+        if asked.any():
+            rows.append((part, slot, np.packbits(found[end - n:end][asked]).tobytes()))
     return _table(rows, [pa.int64(), pa.int64(), pa.binary()], _ANSWER)
 
 
