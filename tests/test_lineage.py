@@ -25,6 +25,12 @@ def test_loops_several_routes_and_outputs_out_of_reach(spark):
         (1, 7, "o", "5", "s", "in.csv", 3), (1, 7, "o", "5", "m", None, 3)}
 
 
+def test_no_filter_parses_the_documents_again(spark):
+    tasks = spark.createDataFrame([(1, 7, "{")], "task_id long, account_id long, graph string")
+    plan = trace_outputs(tasks)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+
+
 def test_all_documents_equal_stepwise_search(spark):
     root = data_dir("sf0.01")
     valid = {r.task_id for r in validate_job_graphs(spark, root).where("ok").collect()}

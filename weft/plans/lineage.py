@@ -33,7 +33,7 @@ def shortest_routes(edges: list[tuple[str, str]], sources: list[str], outputs: l
 
 
 def _routes(edges: pd.Series, sources: pd.Series, outputs: pd.Series) -> pd.Series:
-    return pd.Series([shortest_routes([(e["start"], e["end"]) for e in one], list(s), list(o))
+    return pd.Series([[] if one is None else shortest_routes([(e["start"], e["end"]) for e in one], list(s), list(o))
                       for one, s, o in zip(edges, sources, outputs)], dtype=object)
 
 
@@ -42,16 +42,19 @@ def trace_outputs(tasks: DataFrame) -> DataFrame:
 
     Returns task_id, account_id, output_node, output_path, source_node, source_path and
     n_edges, the edges on the shortest route. Only connected pairs give a row. Routes
-    are searched inside each document, so tasks are not shuffled.
+    are searched inside each document, so tasks are not shuffled. Documents with a
+    defect go through without edges: a filter on the defect would parse each document
+    again for every part of the check.
     """
     docs = validated_documents(tasks)
     port = lambda edge, i, end: F.regexp_replace(F.try_variant_get(edge, f"$[{i}]", "string"), end, "")
     edges = F.transform(F.map_values("doc.edges"), lambda e: F.struct(
         port(e, 0, "out1$").alias("start"), port(e, 1, "in[12]$").alias("end")))
     of_type = lambda types: F.map_keys(F.map_filter("doc.nodes", lambda _, t: t.isin(*types)))
-    docs = docs.where(F.col("problem").isNull()).select(
-        "task_id", "account_id", F.col("doc.details").alias("details"), edges.alias("edges"),
-        of_type(SOURCE_TYPES).alias("sources"), of_type(OUTPUT_TYPES).alias("outputs"))
+    valid = F.when(F.col("problem").isNull(), F.struct(
+        F.col("doc.details").alias("details"), edges.alias("edges"),
+        of_type(SOURCE_TYPES).alias("sources"), of_type(OUTPUT_TYPES).alias("outputs")))
+    docs = docs.select("task_id", "account_id", valid.alias("valid")).select("task_id", "account_id", "valid.*")
     search = F.pandas_udf(_routes, "array<struct<source_node: string, output_node: string, n_edges: int>>")
     routes = docs.withColumn("r", F.explode(search("edges", "sources", "outputs")))
     path = lambda node: F.try_element_at(F.from_json(F.try_element_at("details", node), TEXT_MAP), F.lit("path"))
