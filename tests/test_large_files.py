@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from weft.plans import lines
+from weft.plans import lines, models
 from weft.sources.delimited import join_catalog
 
 
@@ -42,3 +42,18 @@ def test_same_rows_without_broadcast(spark, no_broadcast):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     for job, rows in shuffled.items():
         assert rows and rows == sorted(map(str, job(spark, root).collect()))
+
+
+def test_training_rows_are_parsed_once_by_many_tasks(spark, tmp_path):
+    # All lines lie in one row group, which a single task reads.
+    number = lambda seed: F.abs(F.hash("id", F.lit(seed))).cast("string")
+    (spark.range(200_000).coalesce(1)
+     .select(F.col("id").alias("line_id"), F.lit(1).cast("long").alias("file_id"), F.col("id").alias("line_no"),
+             F.concat_ws(",", (F.col("id") % 2).cast("string"), number(1), number(2)).alias("line"))
+     .write.parquet(f"{tmp_path}/text_lines.parquet"))
+    spark.createDataFrame([(1, ",", "labelled")], "file_id long, separator string, kind string").write.parquet(
+        f"{tmp_path}/data_files.parquet")
+    rows = models.training_rows(spark, str(tmp_path))
+    files = rows.inputFiles()
+    assert len(files) > 1 and not [f for f in files if "text_lines" in f]
+    assert rows.count() == rows.select("line_id").distinct().count() == 200_000
